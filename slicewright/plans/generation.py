@@ -419,3 +419,25 @@ def append_constant_rows(spark: SparkSession, spec: list[ColumnSpec], target: st
         df = spark.createDataFrame([tuple("0" for _ in spec)] * 2, spec_schema(spec))
         sinks.append_parquet(df, target)
     return sinks.read_with_schema(spark, target, spec_schema(spec))
+
+
+# --- slice plans -------------------------------------------------------------------------------
+
+def scan_slice_plan(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Parse every slice plan line; lines that do not parse are written to a quarantine folder."""
+    good, bad = parse_slice_plan(read_table(spark, tables_dir, "slice_plans"))
+    bad.write.mode("append").parquet(quarantine or scratch_path(spark, "plan-quarantine"))
+    return good
+
+
+SCAN_SLICE_PLAN_SQL = r"""
+WITH p AS (
+  SELECT plan_id, line_no, string_split(regexp_replace(line, '\r$', ''), '|') AS f FROM slice_plans
+), t AS (
+  SELECT plan_id, line_no, trim(f[2], ' ') AS a, trim(f[3], ' ') AS b FROM p WHERE len(f) >= 3
+)
+SELECT plan_id, line_no::INTEGER AS line_no, TRY_CAST(a AS BIGINT) AS slice_id, TRY_CAST(b AS BIGINT) AS row_count
+FROM t
+WHERE regexp_full_match(a, '[+-]?[0-9]+') AND regexp_full_match(b, '[+-]?[0-9]+')
+  AND TRY_CAST(a AS BIGINT) IS NOT NULL AND TRY_CAST(b AS BIGINT) >= 0
+"""
