@@ -63,3 +63,36 @@ def with_dense_index(
         .withColumn(name, (F.col("_sw_off") + F.col(_POS)).cast("long"))
         .drop(_PID, _POS, "_sw_off")
     )
+
+
+def with_running_offset(df: DataFrame, order_cols: list, weight_col: str, name: str = "offset",
+                        partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``weight_col`` over all rows before this one in
+    ``order_cols`` order (an exclusive prefix sum), computed per range partition
+    plus partition offsets. ``order_cols`` must order rows totally."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (
+        df.repartitionByRange(n, *order_cols)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    offsets = (
+        ranged.groupBy(_PID)
+        .agg(F.sum(weight_col).alias("_sw_w"))
+        .withColumn(
+            "_sw_off",
+            F.coalesce(
+                F.sum("_sw_w").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
+        )
+        .select(_PID, "_sw_off")
+    )
+    within = Window.partitionBy(_PID).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.join(F.broadcast(offsets), _PID)
+        .withColumn(name, (F.col("_sw_off") + F.coalesce(F.sum(weight_col).over(within), F.lit(0))).cast("long"))
+        .drop(_PID, "_sw_off")
+    )

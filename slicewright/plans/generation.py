@@ -441,3 +441,26 @@ FROM t
 WHERE regexp_full_match(a, '[+-]?[0-9]+') AND regexp_full_match(b, '[+-]?[0-9]+')
   AND TRY_CAST(a AS BIGINT) IS NOT NULL AND TRY_CAST(b AS BIGINT) >= 0
 """
+
+
+# --- fitted to a table's values ------------------------------------------------------------------
+
+def generate_fitted(spark: SparkSession, source: DataFrame, n_rows: int, seed: int = SEED,
+                    slice_id: str = "0") -> DataFrame:
+    """New rows whose columns each follow the source column's value
+    frequencies (nulls and hot keys included), drawn independently per column."""
+    from ..operators.fit import draw_column, fit_table
+
+    fitted = fit_table(source)
+    rows = base_rows(spark, n_rows, slice_id)
+    for f in fitted:
+        rows = draw_column(rows, f, seed, F.col(SLICE), F.col(ROW))
+    return rows.select(*[F.col(f"`{c}`") for c in source.columns])
+
+
+def fit_and_generate_like(spark: SparkSession, tables_dir: str, source: str = STAGED, n_rows: int | None = None,
+                          seed: int = SEED) -> DataFrame:
+    """Learn the staged table's column distributions and generate as many new rows."""
+    src = read_table(spark, tables_dir, source)
+    n = src.count() if n_rows is None else n_rows
+    return generate_fitted(spark, src, n, seed)

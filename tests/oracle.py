@@ -51,3 +51,8 @@ def assert_same(df, tables_dir: str, sql: str):
         missing = list((want - got).items())[:5]
         raise AssertionError(f"rows differ: {sum(got.values())} vs {sum(want.values())}; "
                              f"unexpected {extra}; missing {missing}")
+
+
+def sql_list(tables_dir: str, sql: str):
+    """Result rows of a DuckDB statement, as a list of tuples."""
+    return [tuple(r) for r in duck(tables_dir).execute(sql).fetchall()]
