@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 # Dimension tables up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -210,13 +212,15 @@ def sessionize(clicks: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -
     limit. Equal timestamps always share a session.
     """
     gap = gap_minutes * 60 * 1_000_000
+    checkpoint_root(clicks.sparkSession)
     c = clicks.select("user_id", "event_ts", "property_id", F.date_trunc(bucket, "event_ts").alias("_b"))
     w = Window.partitionBy("user_id", "_b").orderBy("event_ts")
     prev = F.lag("event_ts").over(w)
     starts = F.when(prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("event_ts")) > gap), 1).otherwise(0)
+    # Materialized once: the partial sessions and the property pairs both read it.
     c = c.withColumn("_new", starts).withColumn(
         "_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    ).drop("_new").checkpoint(eager=True)
     local = c.groupBy("user_id", "_b", "_local").agg(
         F.min("event_ts").alias("_start"), F.max("event_ts").alias("_end"), F.count(F.lit(1)).alias("_clicks")
     )

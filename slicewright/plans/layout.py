@@ -13,10 +13,6 @@ from ..operators import sinks
 from ..operators.indexing import with_dense_index
 from ..session import checkpoint_root, read_table, scratch_path
 
-# Largest number of partition folders whose start offsets are broadcast.
-FOLDERS_BROADCAST_MAX = 1_000_000
-
-
 def write_coalesced(spark: SparkSession, df: DataFrame, target: str, n_files: int) -> DataFrame:
     """Write into at most ``n_files`` files; report files written and rows read back."""
     sinks.write_compacted(df, target, n_files)
@@ -49,36 +45,49 @@ def layout_profile(spark: SparkSession, path: str, partition_col: str | None = N
 
 
 def compact_partitions(spark: SparkSession, root: str, rows_per_file: int, partition_col: str = "datehour",
-                       schema: T.StructType | None = None) -> None:
+                       schema: T.StructType | None = None, rows_per_task: int = 20_000_000) -> None:
     """Rewrite every partition folder of a Parquet dataset in place into
     ``ceil(rows / rows_per_file)`` files and remove the replaced files.
 
-    Rows are numbered within their folder by a distributed dense index (which
-    also materializes the data, cutting the read from the files about to be
-    replaced), cut into buckets of ``rows_per_file`` rows, and shuffled by
-    (folder, bucket), so a large folder is written by several tasks. Dynamic
-    partition overwrite swaps each folder's files.
+    A folder of at most ``rows_per_task`` rows is shuffled whole into one task,
+    which cuts it into files of ``rows_per_file`` rows. A larger folder is
+    numbered row by row with a distributed dense index, cut into buckets of
+    ``rows_per_file`` rows and spread over many tasks by (folder, bucket); every
+    bucket but the folder's last is full, so the file count stays exact. One
+    write with dynamic partition overwrite replaces each folder's files; the old
+    files stay readable until the job commits.
     """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be positive")
     checkpoint_root(spark)
     reader = spark.read.schema(schema) if schema else spark.read
     df = reader.parquet(root)
     cols = df.columns
-    numbered = with_dense_index(
-        df.withColumn("_sw_tie", F.monotonically_increasing_id()), [partition_col, "_sw_tie"], name="_sw_g"
-    )
-    starts = numbered.groupBy(partition_col).agg(F.min("_sw_g").alias("_sw_start"))
-    if starts.limit(FOLDERS_BROADCAST_MAX + 1).count() <= FOLDERS_BROADCAST_MAX:
-        starts = F.broadcast(starts)
-    bucket = F.floor((F.col("_sw_g") - F.col("_sw_start")) / F.lit(rows_per_file)).cast("long")
-    total = numbered.count()
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / max(rows_per_file, 1_000_000)))
-    out = (
-        numbered.join(starts, partition_col)
-        .withColumn("_sw_bucket", bucket)
-        .repartition(parts, partition_col, "_sw_bucket")
-        .select(*cols)
-    )
-    sinks.overwrite_partitions(out, root, [partition_col], max_rows=rows_per_file)
+    counts = df.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_sw_rows"))
+    totals = counts.agg(F.sum("_sw_rows").alias("rows"), F.count_if(F.col("_sw_rows") > rows_per_task).alias("hot")).first()
+    total = int(totals["rows"] or 0)
+    if total == 0:
+        return
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / rows_per_task))
+    hot_keys = counts.where(F.col("_sw_rows") > rows_per_task).select(partition_col)
+    if int(totals["hot"]) == 0:
+        out = df.repartition(parts, partition_col)
+    else:
+        cold = df.join(F.broadcast(hot_keys), partition_col, "left_anti").repartition(parts, partition_col)
+        hot = df.join(F.broadcast(hot_keys), partition_col, "left_semi")
+        numbered = with_dense_index(
+            hot.withColumn("_sw_tie", F.monotonically_increasing_id()), [partition_col, "_sw_tie"], name="_sw_g"
+        )
+        starts = F.broadcast(numbered.groupBy(partition_col).agg(F.min("_sw_g").alias("_sw_start")))
+        bucket = F.floor((F.col("_sw_g") - F.col("_sw_start")) / F.lit(rows_per_file)).cast("long")
+        hot_out = (
+            numbered.join(starts, partition_col)
+            .withColumn("_sw_bucket", bucket)
+            .repartition(parts, partition_col, "_sw_bucket")
+            .select(*cols)
+        )
+        out = cold.select(*cols).unionByName(hot_out)
+    sinks.overwrite_partitions(out.select(*cols), root, [partition_col], max_rows=rows_per_file)
 
 
 def hour_file_report(spark: SparkSession, root: str, partition_col: str = "datehour",
@@ -92,9 +101,9 @@ def hour_file_report(spark: SparkSession, root: str, partition_col: str = "dateh
 
 
 def compact_hour_folders(spark: SparkSession, root: str, rows_per_file: int, partition_col: str = "datehour",
-                         schema: T.StructType | None = None) -> DataFrame:
+                         schema: T.StructType | None = None, rows_per_task: int = 20_000_000) -> DataFrame:
     """Compact each hour folder in place and report rows and files per hour."""
-    compact_partitions(spark, root, rows_per_file, partition_col, schema)
+    compact_partitions(spark, root, rows_per_file, partition_col, schema, rows_per_task)
     return hour_file_report(spark, root, partition_col, schema)
 
 

@@ -121,8 +121,11 @@ def test_rewrite_orc_partition(spark, orc_events, workdir, data_root):
 def test_compaction_in_place(spark, data_root, workdir):
     ev = spark.read.parquet(f"{data_root}/odd/webclick_events.parquet")
     root = f"{workdir}/small"
-    ev.repartition(40).write.partitionBy("datehour").parquet(root)
-    report = {r.datehour: r for r in L.compact_hour_folders(spark, root, 7, schema=ev.schema).collect()}
+    ev.repartition(4).write.partitionBy("datehour").parquet(root)
+    busiest = ev.groupBy("datehour").count().agg(F.max("count")).first()[0]
+    # Folders above half the busiest size take the split path; the rest move whole.
+    report = {r.datehour: r for r in L.compact_hour_folders(spark, root, 7, schema=ev.schema,
+                                                            rows_per_task=busiest // 2).collect()}
     want = {r.datehour: r["count"] for r in ev.groupBy("datehour").count().collect()}
     assert {k: v.rows for k, v in report.items()} == want
     assert all(v.files == -(-v.rows // 7) for v in report.values())
