@@ -275,3 +275,8 @@ def top_per_day(rollup: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("utc_date", F.col("rank").cast("int"), "property_id", "page_views")
     )
+
+
+def preview(df: DataFrame, order_cols: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in a stated order; the schema travels with the DataFrame."""
+    return df.orderBy(*order_cols).limit(n)

@@ -254,3 +254,11 @@ SELECT utc_date, rank::INTEGER AS rank, property_id, page_views FROM (
   FROM r
 ) WHERE rank <= 5
 """
+
+
+def preview_properties(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` properties by id, all columns unchanged (a top-k, not a full sort)."""
+    return C.preview(_properties(spark, tables_dir), ["property_id"], n)
+
+
+PREVIEW_PROPERTIES_SQL = "SELECT * FROM properties ORDER BY property_id LIMIT 20"

@@ -21,6 +21,7 @@ CASES = [
     (Q.clean_events, Q.CLEAN_EVENTS_SQL),
     (Q.property_daily_rollup, Q.PROPERTY_DAILY_ROLLUP_SQL),
     (Q.top_properties_daily, Q.TOP_PROPERTIES_DAILY_SQL),
+    (Q.preview_properties, Q.PREVIEW_PROPERTIES_SQL),
 ]
 
 
