@@ -123,23 +123,31 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     w.json(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False, mode: str = "append") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False, mode: str = "append",
+                    null_value: str | None = None) -> None:
     """CSV or TSV with minimal quoting: only values holding the separator, a
-    quote or a line break are quoted, with quotes doubled; spaces are kept."""
-    df.write.mode(mode).options(**CSV_LOSSLESS).option("sep", sep).option("header", str(header).lower()).csv(path)
+    quote or a line break are quoted, with quotes doubled; spaces are kept.
+    With ``null_value`` (such as ``\\N``) nulls and empty strings stay distinct."""
+    w = df.write.mode(mode).options(**CSV_LOSSLESS).option("sep", sep).option("header", str(header).lower())
+    if null_value is not None:
+        w = w.option("nullValue", null_value).option("emptyValue", '""')
+    w.csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = False):
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = False,
+                   null_value: str | None = None):
     """Read text written by ``write_delimited`` under a declared schema."""
-    return (
+    r = (
         spark.read.options(**CSV_LOSSLESS)
         .option("sep", sep)
         .option("header", str(header).lower())
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .schema(schema)
-        .csv(path)
     )
+    if null_value is not None:
+        r = r.option("nullValue", null_value).option("emptyValue", "")
+    return r.csv(path)
 
 
 def write_text(df: DataFrame, line, path: str, mode: str = "overwrite") -> None:

@@ -19,6 +19,7 @@ from ..functions import generators as G
 from ..operators import sinks
 from ..operators.generate import ROW, SLICE, add_words, base_rows, expand_slices, fill_spec
 from ..session import read_table, scratch_path, unique_name
+from ..sources.rows import rows_with_schema
 from ..sources.slice_plan import parse_slice_plan, slice_totals
 from ..sources.specs import ColumnSpec, load_spec, spec_column, spec_from_schema, spec_schema
 from ..sources.vocabulary import Vocabulary
@@ -232,10 +233,10 @@ def generate_tsv_load_table(spark: SparkSession, tables_dir: str, n_rows: int |
     text_root = text_root or scratch_path(spark, "tsv")
     load_dir = f"{text_root}/load-{uuid.uuid4().hex[:12]}"
     rows = generate_rows(spark, spec, vocab, slice_id, n, seed, as_of)
-    sinks.write_delimited(rows, load_dir, sep="\t", header=False, mode="append")
+    sinks.write_delimited(rows, load_dir, sep="\t", header=False, mode="append", null_value="\\N")
     ensure_table(spark, table, schema, table_location or scratch_path(spark, "table"))
     nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
-    sinks.read_delimited(spark, load_dir, nullable, sep="\t").write.insertInto(table)
+    sinks.read_delimited(spark, load_dir, nullable, sep="\t", null_value="\\N").write.insertInto(table)
     return spark.table(table)
 
 
@@ -409,7 +410,7 @@ def gen_hashed_id_column(spark: SparkSession, tables_dir: str, n_rows: int | Non
 def rows_with_spec(spark: SparkSession, rows: list, spec: list[ColumnSpec]) -> DataFrame:
     """Literal rows under a spec's schema; a null in a not-null column or a
     value of the wrong type raises before anything is returned."""
-    return spark.createDataFrame(rows, spec_schema(spec), verifySchema=True)
+    return rows_with_schema(spark, rows, spec_schema(spec))
 
 
 def append_constant_rows(spark: SparkSession, spec: list[ColumnSpec], target: str, runs: int = 1) -> DataFrame:

@@ -48,3 +48,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, so a job can run twice in one session."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def with_object_store(builder, endpoint: str | None = None, path_style: bool = True,
+                      access_key_env: str = "AWS_ACCESS_KEY_ID", secret_key_env: str = "AWS_SECRET_ACCESS_KEY"):
+    """Configure a session builder for ``s3a://`` paths; the keys are read from
+    the environment, never written in code. Every reader and writer in this
+    library then accepts ``s3a://bucket/prefix`` wherever it takes a path."""
+    import os
+
+    conf = {"spark.hadoop.fs.s3a.path.style.access": str(path_style).lower()}
+    if endpoint:
+        conf["spark.hadoop.fs.s3a.endpoint"] = endpoint
+    if os.environ.get(access_key_env) and os.environ.get(secret_key_env):
+        conf["spark.hadoop.fs.s3a.access.key"] = os.environ[access_key_env]
+        conf["spark.hadoop.fs.s3a.secret.key"] = os.environ[secret_key_env]
+    for k, v in conf.items():
+        builder = builder.config(k, v)
+    return builder
