@@ -27,9 +27,10 @@ ROLLUP_SCHEMA = T.StructType([
 
 def ingest_events(events: DataFrame, target: str, quarantine: str) -> None:
     """Quarantine invalid rows with a reason, keep the earliest copy of each
-    valid event, and write the clean table partitioned by hour."""
+    valid event, and write the clean table partitioned by hour. Both outputs
+    replace only the hour folders they write, so a rerun does not double them."""
     good, bad = C.split_valid(events)
-    bad.write.mode("append").partitionBy("datehour").parquet(quarantine)
+    sinks.overwrite_partitions(bad, quarantine, ["datehour"])
     clean = C.earliest_per_event(good, [c for c in C.EVENT_COLUMNS if c in good.columns])
     sinks.overwrite_partitions(clean.select(*[c for c in events.columns]), target, ["datehour"])
 
@@ -55,21 +56,30 @@ def upsert_hours(spark: SparkSession, events: DataFrame, properties: DataFrame,
     Every property-day touched by the hours' clean events is recomputed from
     all clean events received so far (the hours in the ledger plus these) and
     replaces the table's rows for those days, by dynamic partition overwrite on
-    ``utc_date``. Reprocessing an hour changes nothing; hours may come in any order.
+    ``utc_date``. Reprocessing an hour changes nothing; hours may come in any
+    order. All copies of an event share its ``event_ts``, so only events of the
+    touched days are read and deduplicated; the day range is also stated as an
+    ``event_ts`` filter, which Parquet statistics can use to skip row groups.
     """
     ledger = ledger or f"{table}/_hours"
     current = spark.createDataFrame([(h,) for h in hours], "datehour string")
     seen = _hours_ledger(spark, ledger)
     received_hours = current if seen is None else current.unionByName(seen.select("datehour")).distinct()
-    received = events.join(F.broadcast(received_hours), "datehour", "left_semi")
-    touched_days = (
-        C.split_valid(events.join(F.broadcast(current), "datehour", "left_semi"))[0]
-        .select(F.to_date("event_ts").alias("utc_date")).distinct()
-    )
-    clean = C.clean_events(received).withColumn("_d", F.to_date("event_ts"))
-    clean = clean.join(F.broadcast(touched_days.withColumnRenamed("utc_date", "_d")), "_d", "left_semi").drop("_d")
-    rollup = C.property_daily_rollup(clean, properties)
-    sinks.overwrite_partitions(rollup, table, ["utc_date"])
+    arrived = events.join(F.broadcast(current), "datehour", "left_semi")
+    touched = C.split_valid(arrived)[0].select(F.to_date("event_ts").alias("_d")).distinct()
+    span = touched.agg(F.min("_d").alias("lo"), F.max("_d").alias("hi")).first()
+    if span["lo"] is not None:
+        lo = F.lit(span["lo"]).cast("timestamp_ntz")
+        hi = F.date_add(F.lit(span["hi"]), 1).cast("timestamp_ntz")
+        received = (
+            events.where((F.col("event_ts") >= lo) & (F.col("event_ts") < hi))
+            .join(F.broadcast(received_hours), "datehour", "left_semi")
+            .withColumn("_d", F.to_date("event_ts"))
+            .join(F.broadcast(touched), "_d", "left_semi")
+            .drop("_d")
+        )
+        rollup = C.property_daily_rollup(C.clean_events(received), properties)
+        sinks.overwrite_partitions(rollup, table, ["utc_date"])
     current.write.mode("append").parquet(ledger)
 
 
