@@ -41,7 +41,9 @@ _TYPE_RANGES = {
 }
 
 
-def _partitions_for(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+def partitions_for(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Tasks for ``n_rows`` generated rows: at most ``rows_per_task`` each, and
+    enough tasks to use the cluster once there are more than a few thousand rows."""
     by_size = math.ceil(n_rows / rows_per_task) if n_rows else 1
     parallel = spark.sparkContext.defaultParallelism
     by_cores = min(parallel, math.ceil(n_rows / 50_000)) if n_rows else 1
@@ -52,7 +54,7 @@ def base_rows(spark: SparkSession, n_rows: int, slice_id: str, start: int = 0) -
     """Coordinates for rows ``start .. start+n_rows-1`` of one slice."""
     if n_rows < 0:
         raise ValueError("row count must not be negative")
-    parts = _partitions_for(spark, n_rows)
+    parts = partitions_for(spark, n_rows)
     return spark.range(start, start + n_rows, 1, parts).select(
         F.lit(str(slice_id)).alias(SLICE), F.col("id").alias(ROW)
     )
@@ -77,10 +79,9 @@ def expand_slices(plan: DataFrame, slice_col: str = "slice_id", count_col: str =
     c = int(rows_per_chunk)
     chunks = plan.where(F.col("_sw_n") > 0).select(
         SLICE, "_sw_n",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_sw_n") - 1) / c).cast("long"))).alias("_sw_chunk"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(_sw_n - 1) div {c}"))).alias("_sw_chunk"),
     )
-    parts = max(1, math.ceil(total / rows_per_task), min(spark.sparkContext.defaultParallelism, math.ceil(total / 50_000)))
-    chunks = chunks.repartitionByRange(parts, SLICE, "_sw_chunk")
+    chunks = chunks.repartitionByRange(partitions_for(spark, total, rows_per_task), SLICE, "_sw_chunk")
     first = F.col("_sw_chunk") * c
     last = F.least(first + c, F.col("_sw_n")) - 1
     return chunks.select(SLICE, F.explode(F.sequence(first, last)).alias(ROW))

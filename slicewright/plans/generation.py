@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions import generators as G
 from ..operators import sinks
-from ..operators.generate import ROW, SLICE, add_words, base_rows, expand_slices, fill_spec
+from ..operators.generate import ROW, SLICE, add_words, base_rows, expand_slices, fill_spec, partitions_for
 from ..session import read_table, scratch_path, unique_name
 from ..sources.rows import rows_with_schema
 from ..sources.slice_plan import parse_slice_plan, slice_totals
@@ -85,7 +85,7 @@ def generate_equal_slices(spark: SparkSession, tables_dir: str, target: str | No
     n = int(rows_per_slice)
     target = target or scratch_path(spark, "equal-slices")
     total = count * n
-    coords = spark.range(0, total, 1, max(1, math.ceil(total / 2_000_000), min(spark.sparkContext.defaultParallelism, math.ceil(total / 50_000) or 1))).select(
+    coords = spark.range(0, total, 1, partitions_for(spark, total)).select(
         (F.lit(int(first)) + F.floor(F.col("id") / n)).cast("long").cast("string").alias(SLICE),
         F.pmod(F.col("id"), F.lit(n)).alias(ROW),
     )
