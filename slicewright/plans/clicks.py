@@ -262,3 +262,26 @@ def preview_properties(spark: SparkSession, tables_dir: str, n: int = 20) -> Dat
 
 
 PREVIEW_PROPERTIES_SQL = "SELECT * FROM properties ORDER BY property_id LIMIT 20"
+
+
+def copy_arrival_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For events that arrived more than once: how many whole hours passed
+    between the first and the last copy, with the number of events per gap.
+    This sizes the look-back a streaming dedupe needs."""
+    ev = _events(spark, tables_dir)
+    per_event = ev.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("received_ts").alias("first"), F.max("received_ts").alias("last")
+    ).where(F.col("copies") > 1)
+    gap = F.floor(F.timestamp_diff("SECOND", F.col("first"), F.col("last")) / F.lit(3600)).cast("long")
+    return per_event.groupBy(gap.alias("gap_hours")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("copies").cast("long").alias("copies")
+    )
+
+
+COPY_ARRIVAL_SPREAD_SQL = """
+SELECT floor(date_diff('second', f, l) / 3600)::BIGINT AS gap_hours, count(*)::BIGINT AS events,
+       sum(c)::BIGINT AS copies
+FROM (SELECT event_id, count(*) AS c, min(received_ts) AS f, max(received_ts) AS l FROM webclick_events
+      GROUP BY event_id HAVING count(*) > 1)
+GROUP BY 1
+"""

@@ -465,3 +465,43 @@ def fit_and_generate_like(spark: SparkSession, tables_dir: str, source: str = ST
     src = read_table(spark, tables_dir, source)
     n = src.count() if n_rows is None else n_rows
     return generate_fitted(spark, src, n, seed)
+
+
+def slice_plan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per slice plan: lines, lines that parse, slices with rows, total rows and
+    the largest slice's rows and share, to see which plans need big-slice splitting."""
+    from ..sources.slice_plan import classify_plan_lines
+
+    lines = classify_plan_lines(read_table(spark, tables_dir, "slice_plans"))
+    per_line = lines.groupBy("plan_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("good_lines")
+    )
+    per_slice = (
+        lines.where(F.col("reason").isNull())
+        .groupBy("plan_id", "slice_id").agg(F.sum("row_count").alias("n"))
+        .where(F.col("n") > 0)
+        .groupBy("plan_id").agg(
+            F.count(F.lit(1)).alias("slices"), F.sum("n").cast("long").alias("total_rows"),
+            F.max("n").cast("long").alias("largest_slice_rows"),
+        )
+    )
+    return per_line.join(per_slice, "plan_id", "left").select(
+        "plan_id", "lines", "good_lines",
+        F.coalesce("slices", F.lit(0)).cast("long").alias("slices"),
+        F.coalesce("total_rows", F.lit(0)).cast("long").alias("total_rows"),
+        "largest_slice_rows",
+        (F.col("largest_slice_rows") / F.col("total_rows")).cast("double").alias("largest_share"),
+    )
+
+
+SLICE_PLAN_SUMMARY_SQL = f"""
+WITH good AS ({SCAN_SLICE_PLAN_SQL}),
+s AS (SELECT plan_id, slice_id, sum(row_count) AS n FROM good GROUP BY 1, 2 HAVING sum(row_count) > 0),
+p AS (SELECT plan_id, count(*) AS slices, sum(n) AS total_rows, max(n) AS largest FROM s GROUP BY 1),
+l AS (SELECT plan_id, count(*) AS lines FROM slice_plans GROUP BY 1),
+g AS (SELECT plan_id, count(*) AS good_lines FROM good GROUP BY 1)
+SELECT l.plan_id, l.lines::BIGINT AS lines, coalesce(g.good_lines, 0)::BIGINT AS good_lines,
+       coalesce(p.slices, 0)::BIGINT AS slices, coalesce(p.total_rows, 0)::BIGINT AS total_rows,
+       p.largest::BIGINT AS largest_slice_rows, (p.largest / p.total_rows)::DOUBLE AS largest_share
+FROM l LEFT JOIN g USING (plan_id) LEFT JOIN p USING (plan_id)
+"""

@@ -22,6 +22,7 @@ CASES = [
     (Q.property_daily_rollup, Q.PROPERTY_DAILY_ROLLUP_SQL),
     (Q.top_properties_daily, Q.TOP_PROPERTIES_DAILY_SQL),
     (Q.preview_properties, Q.PREVIEW_PROPERTIES_SQL),
+    (Q.copy_arrival_spread, Q.COPY_ARRIVAL_SPREAD_SQL),
 ]
 
 

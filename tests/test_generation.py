@@ -232,3 +232,21 @@ def test_constant_rows_and_schema_guard(spark, tables, workdir):
     with pytest.raises(SchemaMismatch):
         G.append_constant_rows(spark, other, f"{workdir}/c")
     assert spark.read.parquet(f"{workdir}/c").count() == 6
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_slice_plan_parsing_matches_sql(spark, data_root, name):
+    from oracle import assert_same
+    tables = f"{data_root}/{name}"
+    assert_same(G.scan_slice_plan(spark, tables), tables, G.SCAN_SLICE_PLAN_SQL)
+    assert_same(G.slice_plan_summary(spark, tables), tables, G.SLICE_PLAN_SUMMARY_SQL)
+
+
+def test_big_slice_spreads_over_tasks(spark):
+    plan = spark.createDataFrame([("hot", 60_000), ("cold", 10)], "slice_id string, row_count long")
+    rows = expand_slices(plan, rows_per_chunk=1_000, rows_per_task=5_000)
+    per_task = rows.groupBy(F.spark_partition_id().alias("p"), SLICE).count().collect()
+    hot_tasks = [r for r in per_task if r[SLICE] == "hot"]
+    assert len(hot_tasks) >= 6
+    assert max(r["count"] for r in hot_tasks) <= 20_000
+    assert sum(r["count"] for r in hot_tasks) == 60_000
