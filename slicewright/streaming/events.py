@@ -12,6 +12,9 @@ checkpoint records which batches are done.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,14 +27,30 @@ from ..operators import sinks
 DEDUPE_HORIZON_HOURS = 96
 
 
-def _prior_event_ids(spark: SparkSession, target: str, batch_id: int, first_hour: str, horizon_hours: int):
-    if sinks.existing_schema(spark, target) is None:
+def _horizon_hours(first_hour: str, last_hour: str, horizon_hours: int) -> list[str]:
+    """Hour folder names from ``horizon_hours`` before ``first_hour`` to ``last_hour``."""
+    fmt = "%Y%m%d%H"
+    start = dt.datetime.strptime(first_hour, fmt) - dt.timedelta(hours=horizon_hours)
+    end = dt.datetime.strptime(last_hour, fmt)
+    hours = []
+    while start <= end:
+        hours.append(start.strftime(fmt))
+        start += dt.timedelta(hours=1)
+    return hours
+
+
+def _prior_event_ids(spark: SparkSession, target: str, batch_id: int, first_hour: str, last_hour: str,
+                     horizon_hours: int):
+    """Event ids written by earlier batches into the hour folders of the
+    look-back window. Only those folders are listed, so the cost does not grow
+    with the age of the stream."""
+    hours = _horizon_hours(first_hour, last_hour, horizon_hours)
+    pattern = f"{target}/datehour={{{','.join(hours)}}}"
+    try:
+        written = spark.read.option("basePath", target).parquet(pattern)
+    except AnalysisException:
         return None
-    written = spark.read.parquet(target)
-    lo = F.date_format(
-        F.to_timestamp(F.lit(first_hour), "yyyyMMddHH") - F.make_interval(hours=F.lit(horizon_hours)), "yyyyMMddHH"
-    )
-    return written.where((F.col("datehour") >= lo) & (F.col("batch_id") < batch_id)).select("event_id")
+    return written.where(F.col("batch_id") < batch_id).select("event_id")
 
 
 def process_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str,
@@ -42,10 +61,10 @@ def process_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str,
         good, bad = C.split_valid(batch)
         sinks.overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"])
         first = C.earliest_per_event(good, [c for c in C.EVENT_COLUMNS if c in good.columns])
-        first_hour = good.agg(F.min("datehour")).first()[0]
-        if first_hour is None:
+        span = good.agg(F.min("datehour").alias("lo"), F.max("datehour").alias("hi")).first()
+        if span["lo"] is None:
             return
-        prior = _prior_event_ids(spark, target, batch_id, first_hour, horizon_hours)
+        prior = _prior_event_ids(spark, target, batch_id, span["lo"], span["hi"], horizon_hours)
         if prior is not None:
             first = first.join(prior, "event_id", "left_anti")
         out = first.select(*C.EVENT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
