@@ -66,3 +66,21 @@ def with_object_store(builder, endpoint: str | None = None, path_style: bool = T
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Session settings sized for a job that reads ``input_bytes`` on
+    ``total_cores`` cores: shuffle partitions so each holds about
+    ``target_partition_bytes`` (and at least two waves of tasks), scan splits of
+    the same size, and adaptive execution to coalesce small partitions and split
+    skewed ones at run time. Apply them on the session builder."""
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.sources.partitionOverwriteMode": "static",
+    }

@@ -85,3 +85,12 @@ def test_object_store_settings_come_from_environment(monkeypatch):
     b = with_object_store(Builder(), endpoint="http://store.example:9000")
     assert b.conf["spark.hadoop.fs.s3a.access.key"] == "test-access"
     assert b.conf["spark.hadoop.fs.s3a.endpoint"] == "http://store.example:9000"
+
+
+def test_scale_settings_grow_with_input():
+    from slicewright.session import scale_settings
+    small = scale_settings(10 * 2**30, 64)
+    big = scale_settings(100 * 2**40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
