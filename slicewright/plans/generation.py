@@ -159,6 +159,14 @@ def slice_replay_stats(spark: SparkSession, tables_dir: str, target: str | None
     )
 
 
+def rerun_slices(spark: SparkSession, spec: list[ColumnSpec], vocab: Vocabulary, target: str, slices: DataFrame,
+                 rows_per_slice: int, seed: int = SEED, as_of=AS_OF) -> None:
+    """Regenerate the slices listed in ``slices`` (column ``slice_id``) with
+    ``rows_per_slice`` rows each, replacing only their folders."""
+    plan = slices.select("slice_id", F.lit(int(rows_per_slice)).cast("long").alias("row_count"))
+    write_slices(spark, plan, spec, vocab, target, seed, as_of, mode="dynamic")
+
+
 def partition_overwrite_rerun(spark: SparkSession, tables_dir: str, target: str | None = None,
                               rerun: list[str] | None = None, rows_per_slice: int | None = None,
                               seed: int = SEED, as_of=AS_OF) -> DataFrame:
@@ -172,19 +180,15 @@ def partition_overwrite_rerun(spark: SparkSession, tables_dir: str, target: str
     target = target or scratch_path(spark, "rerun")
     plan = staged_slice_plan(spark, tables_dir)
     write_slices(spark, plan, spec, vocab, target, seed, as_of, mode="dynamic")
-    if rerun is None or rows_per_slice is None:
-        mean = plan.agg(F.avg("row_count")).first()[0] or 0
-        rows_per_slice = rows_per_slice if rows_per_slice is not None else max(1, int(round(mean)))
-        if rerun is None:
-            rerun_plan = plan.where(F.col("row_count") > F.lit(mean)).select("slice_id")
-        else:
-            rerun_plan = spark.createDataFrame([(s,) for s in rerun], "slice_id string")
+    mean = plan.agg(F.avg("row_count")).first()[0] or 0
+    if rows_per_slice is None:
+        rows_per_slice = max(1, int(round(mean)))
+    if rerun is None:
+        chosen = plan.where(F.col("row_count") > F.lit(mean)).select("slice_id")
     else:
-        rerun_plan = spark.createDataFrame([(s,) for s in rerun], "slice_id string")
-    new_plan = rerun_plan.select("slice_id", F.lit(int(rows_per_slice)).cast("long").alias("row_count"))
-    write_slices(spark, new_plan, spec, vocab, target, seed + 1, as_of, mode="dynamic")
-    back = read_slices(spark, spec, target)
-    return back.groupBy("sob").agg(F.count(F.lit(1)).alias("row_count"))
+        chosen = spark.createDataFrame([(s,) for s in rerun], "slice_id string")
+    rerun_slices(spark, spec, vocab, target, chosen, rows_per_slice, seed + 1, as_of)
+    return read_slices(spark, spec, target).groupBy("sob").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 # --- positional binding, text load, batches ----------------------------------------------------
@@ -307,14 +311,10 @@ def gen_like_table(spark: SparkSession, tables_dir: str, source: str = STAGED, n
 
 # --- single columns ----------------------------------------------------------------------------
 
-def _column_rows(spark: SparkSession, n_rows: int, slice_id: str = "0") -> DataFrame:
-    return base_rows(spark, n_rows, slice_id)
-
-
 def _column_job(spark, tables_dir, spec_name, position, n_rows, build) -> DataFrame:
     col = spec_column(read_table(spark, tables_dir, "column_specs"), spec_name, position)
     n = staged_row_count(spark, tables_dir) if n_rows is None else n_rows
-    base = _column_rows(spark, n)
+    base = base_rows(spark, n, "0")
     return base.select(F.col(ROW).alias("row"), build(col, F.col(SLICE), F.col(ROW)).alias("value"))
 
 
@@ -391,7 +391,7 @@ def gen_words_column(spark: SparkSession, tables_dir: str, n_rows: int | None =
     """``k`` dictionary words per row, each preceded by a space."""
     vocab = Vocabulary.from_table(read_table(spark, tables_dir, "vocab_words"))
     n = staged_row_count(spark, tables_dir) if n_rows is None else n_rows
-    rows = add_words(_column_rows(spark, n), vocab, seed, column, k, out="value")
+    rows = add_words(base_rows(spark, n, "0"), vocab, seed, column, k, out="value")
     return rows.select(F.col(ROW).alias("row"), "value")
 
 
@@ -400,7 +400,7 @@ def gen_hashed_id_column(spark: SparkSession, tables_dir: str, n_rows: int | Non
     """Ids hashed from one random dictionary word (a space, then the word)."""
     vocab = Vocabulary.from_table(read_table(spark, tables_dir, "vocab_words"))
     n = staged_row_count(spark, tables_dir) if n_rows is None else n_rows
-    rows = vocab.lookup(_column_rows(spark, n), G.word_draw(seed, column, F.col(SLICE), F.col(ROW), vocab.size),
+    rows = vocab.lookup(base_rows(spark, n, "0"), G.word_draw(seed, column, F.col(SLICE), F.col(ROW), vocab.size),
                         "hashed", "value")
     return rows.select(F.col(ROW).alias("row"), "value")
 
