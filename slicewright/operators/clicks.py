@@ -23,7 +23,7 @@ EVENT_COLUMNS = [
 ]
 
 # A valid property id: 14 hexadecimal digits, either case.
-PROPERTY_ID_PATTERN = "^[0-9a-fA-F]{14}$"
+PROPERTY_ID_PATTERN = r"\A[0-9a-fA-F]{14}\z"
 
 
 def count_rows(df: DataFrame) -> DataFrame:

@@ -101,10 +101,12 @@ def read_addresses(spark: SparkSession, path: str) -> DataFrame:
 def read_hive_text(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\x01",
                    null_token: str = "\\N") -> DataFrame:
     """Hive's default text layout: fields split on Ctrl-A, ``\\N`` for null,
-    everything else (empty strings, trailing spaces) kept as written."""
+    everything else (empty strings, trailing spaces) kept as written. As with
+    Hive's schema on read, a value that does not parse as its column's type
+    reads as null instead of failing the load."""
     fields = F.split(F.col("value"), re.escape(sep), -1)
     cols = []
     for i, f in enumerate(schema.fields, start=1):
         raw = F.when(F.size(fields) >= i, F.element_at(fields, i))
-        cols.append(F.when(raw == null_token, F.lit(None)).otherwise(raw).cast(f.dataType).alias(f.name))
+        cols.append(F.when(raw == null_token, F.lit(None)).otherwise(raw).try_cast(f.dataType).alias(f.name))
     return spark.read.option("lineSep", "\n").text(path).select(*cols)
