@@ -59,13 +59,19 @@ def upsert_hours(spark: SparkSession, events: DataFrame, properties: DataFrame,
     ``utc_date``. Reprocessing an hour changes nothing; hours may come in any
     order. All copies of an event share its ``event_ts``, so only events of the
     touched days are read and deduplicated; the day range is also stated as an
-    ``event_ts`` filter, which Parquet statistics can use to skip row groups.
+    ``event_ts`` filter, which Parquet statistics can use to skip row groups,
+    and the hours as literal sets, which prune the folders of an
+    hour-partitioned source.
     """
     ledger = ledger or f"{table}/_hours"
     current = spark.createDataFrame([(h,) for h in hours], "datehour string")
     seen = _hours_ledger(spark, ledger)
-    received_hours = current if seen is None else current.unionByName(seen.select("datehour")).distinct()
-    arrived = events.join(F.broadcast(current), "datehour", "left_semi")
+    # Hour lists are small (one entry per hour); as literal sets they let an
+    # hour-partitioned source skip every other folder.
+    received_hours = set(hours)
+    if seen is not None:
+        received_hours |= {r[0] for r in seen.select("datehour").distinct().collect()}
+    arrived = events.where(F.col("datehour").isin(list(hours)))
     touched = C.split_valid(arrived)[0].select(F.to_date("event_ts").alias("_d")).distinct()
     span = touched.agg(F.min("_d").alias("lo"), F.max("_d").alias("hi")).first()
     if span["lo"] is not None:
@@ -73,7 +79,7 @@ def upsert_hours(spark: SparkSession, events: DataFrame, properties: DataFrame,
         hi = F.date_add(F.lit(span["hi"]), 1).cast("timestamp_ntz")
         received = (
             events.where((F.col("event_ts") >= lo) & (F.col("event_ts") < hi))
-            .join(F.broadcast(received_hours), "datehour", "left_semi")
+            .where(F.col("datehour").isin(sorted(received_hours)))
             .withColumn("_d", F.to_date("event_ts"))
             .join(F.broadcast(touched), "_d", "left_semi")
             .drop("_d")

@@ -157,6 +157,9 @@ def kv_table_load(spark: SparkSession, text_path: str, table: str = "kv", loads:
     return spark.table(table)
 
 
+SCAN_TABLE_SQL = "SELECT key, value FROM kv_pairs"
+
+
 def table_append(spark: SparkSession, tables_dir: str, table: str | None = None, times: int = 1,
                  location: str | None = None) -> DataFrame:
     """Append the staged property rows to a table ``times`` times, creating it first."""

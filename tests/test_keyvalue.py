@@ -59,3 +59,10 @@ def test_kv_table_load(spark, tables, workdir):
     df = Q.kv_table_load(spark, f"{workdir}/kv_text", table=name, loads=2, location=f"{workdir}/kv_tbl")
     want = sql_rows(tables, "SELECT key, value FROM kv_pairs")
     assert spark_rows(df) == want + want
+
+
+def test_scan_table(spark, tables, workdir):
+    from slicewright.sources import catalog
+    name = "kv_scan_" + workdir.rsplit("-", 1)[-1].replace("_", "")
+    catalog.append_to_table(spark.read.parquet(f"{tables}/kv_pairs.parquet"), name, f"{workdir}/tbl")
+    assert_same(catalog.scan_table(spark, name), tables, Q.SCAN_TABLE_SQL)

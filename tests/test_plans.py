@@ -71,3 +71,14 @@ def test_no_python_anywhere_in_click_jobs(spark, tables):
 def test_top_k_does_not_sort_everything(spark, tables):
     p = plan(clicks.top_actions(spark, tables))
     assert "TakeOrderedAndProject" in p
+
+
+def test_hour_range_prunes_folders(spark, data_root, workdir):
+    from slicewright.sources.hourly import read_hours
+    ev = spark.read.parquet(f"{data_root}/sf0.001/webclick_events.parquet")
+    ev.write.partitionBy("datehour").parquet(f"{workdir}/h")
+    df = read_hours(spark, f"{workdir}/h", ev.schema, "2026060200", "2026060223")
+    p = plan(df)
+    assert "PartitionFilters: [isnotnull(datehour" in p and "2026060200" in p
+    assert df.count() == ev.where("datehour BETWEEN '2026060200' AND '2026060223'").count()
+    assert df.schema["datehour"].dataType.simpleString() == "string"

@@ -39,3 +39,13 @@ def test_tokens_keep_empty_and_tabs(spark):
     assert toks == [(1, 0, "a"), (1, 1, ""), (1, 2, "b"), (2, 0, ""), (3, 0, "x\ty"), (5, 0, "a\r")]
     counts = {r.keyword: r.total for r in word_count(lines).collect()}
     assert counts == {"a": 1, "": 2, "b": 1, "x\ty": 1, "a\r": 1}
+
+
+def test_read_lines_matches_sql(spark, data_root, workdir):
+    from pyspark.sql import functions as F
+    tables = f"{data_root}/odd"
+    lines = spark.read.parquet(f"{tables}/text_lines.parquet").where(F.col("line").isNotNull())
+    (lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+          .select("file_id", F.col("line").alias("value"))
+          .write.partitionBy("file_id").option("lineSep", "\n").text(f"{workdir}/files"))
+    assert_same(Q.read_lines(spark, f"{workdir}/files"), tables, Q.SCAN_TEXT_SQL)
