@@ -159,6 +159,9 @@ def kv_table_load(spark: SparkSession, text_path: str, table: str = "kv", loads:
 
 SCAN_TABLE_SQL = "SELECT key, value FROM kv_pairs"
 
+# One load of the key/value file gives back exactly its rows.
+KV_TABLE_LOAD_SQL = "SELECT key, value FROM kv_pairs"
+
 
 def table_append(spark: SparkSession, tables_dir: str, table: str | None = None, times: int = 1,
                  location: str | None = None) -> DataFrame:
