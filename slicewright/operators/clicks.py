@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-# Dimension tables up to this many rows are broadcast to every task.
+# Dimension tables up to this many rows and bytes are broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 EVENT_COLUMNS = [
     "event_id", "datehour", "event_ts", "received_ts", "property_id", "user_id", "session_id",
@@ -160,8 +161,16 @@ def clean_events(df: DataFrame) -> DataFrame:
     )
 
 
-def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                              max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Measure a dimension before shipping it to every task: at most
+    ``max_rows`` rows and about ``max_bytes`` of row text. Reading stops after
+    ``max_rows + 1`` rows, so a large table is not scanned in full."""
+    probe = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0)).alias("b"),
+    ).first()
+    return probe["n"] <= max_rows and probe["b"] <= max_bytes
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on: Column, how: str = "left") -> DataFrame:

@@ -70,3 +70,14 @@ def test_locale_examples(spark):
     df = spark.createDataFrame([("en-us",), ("EN_us",), (" en-US ",), ("",), (None,), ("zh_hant_TW",), ("de",)], "l string")
     got = [r[0] for r in df.select(normalize_locale(F.col("l"))).collect()]
     assert got == ["en-US", "en-US", "en-US", None, None, "zh-hant-TW", "de"]
+
+
+def test_broadcast_only_under_measured_size(spark):
+    from slicewright.operators.clicks import join_dimension, small_enough_to_broadcast
+    dim = spark.range(0, 50).selectExpr("id", "repeat('x', 100) AS pad")
+    assert small_enough_to_broadcast(dim)
+    assert not small_enough_to_broadcast(dim, max_rows=10)
+    assert not small_enough_to_broadcast(dim, max_bytes=1000)
+    facts = spark.range(0, 1000).selectExpr("id % 60 AS k")
+    joined = join_dimension(facts, dim, facts.k == dim.id)
+    assert joined.count() == 1000
