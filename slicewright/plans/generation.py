@@ -19,6 +19,7 @@ from ..functions import generators as G
 from ..operators import sinks
 from ..operators.generate import ROW, SLICE, add_words, base_rows, expand_slices, fill_spec, partitions_for
 from ..session import read_table, scratch_path, unique_name
+from ..sources import catalog
 from ..sources.rows import rows_with_schema
 from ..sources.slice_plan import parse_slice_plan, slice_totals
 from ..sources.specs import ColumnSpec, load_spec, spec_column, spec_from_schema, spec_schema
@@ -218,13 +219,6 @@ def generate_positional_partitioned(spark: SparkSession, tables_dir: str, n_rows
     return sinks.read_with_schema(spark, target, spec_schema(dst))
 
 
-def ensure_table(spark: SparkSession, table: str, schema: T.StructType, location: str | None = None) -> None:
-    """CREATE TABLE IF NOT EXISTS with the given columns, as a Parquet table."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{loc}")
-
-
 def generate_tsv_load_table(spark: SparkSession, tables_dir: str, n_rows: int | None = None, slice_id: str = "0",
                             seed: int = SEED, as_of=AS_OF, table: str | None = None,
                             text_root: str | None = None, table_location: str | None = None) -> DataFrame:
@@ -238,7 +232,7 @@ def generate_tsv_load_table(spark: SparkSession, tables_dir: str, n_rows: int |
     load_dir = f"{text_root}/load-{uuid.uuid4().hex[:12]}"
     rows = generate_rows(spark, spec, vocab, slice_id, n, seed, as_of)
     sinks.write_delimited(rows, load_dir, sep="\t", header=False, mode="append", null_value="\\N")
-    ensure_table(spark, table, schema, table_location or scratch_path(spark, "table"))
+    catalog.create_table_if_missing(spark, table, schema, table_location or scratch_path(spark, "table"))
     nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
     sinks.read_delimited(spark, load_dir, nullable, sep="\t", null_value="\\N").write.insertInto(table)
     return spark.table(table)
