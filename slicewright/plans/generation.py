@@ -168,30 +168,6 @@ def rerun_slices(spark: SparkSession, spec: list[ColumnSpec], vocab: Vocabulary,
     write_slices(spark, plan, spec, vocab, target, seed, as_of, mode="dynamic")
 
 
-def partition_overwrite_rerun(spark: SparkSession, tables_dir: str, target: str | None = None,
-                              rerun: list[str] | None = None, rows_per_slice: int | None = None,
-                              seed: int = SEED, as_of=AS_OF) -> DataFrame:
-    """Regenerate chosen slices in place, replacing only their folders.
-
-    The folder first holds every staged slice at its staged size. By default
-    the slices above the mean size are rerun at the mean size, which evens out
-    the hottest slices; other slices keep their rows.
-    """
-    spec, vocab = generation_inputs(spark, tables_dir, STAGED)
-    target = target or scratch_path(spark, "rerun")
-    plan = staged_slice_plan(spark, tables_dir)
-    write_slices(spark, plan, spec, vocab, target, seed, as_of, mode="dynamic")
-    mean = plan.agg(F.avg("row_count")).first()[0] or 0
-    if rows_per_slice is None:
-        rows_per_slice = max(1, int(round(mean)))
-    if rerun is None:
-        chosen = plan.where(F.col("row_count") > F.lit(mean)).select("slice_id")
-    else:
-        chosen = spark.createDataFrame([(s,) for s in rerun], "slice_id string")
-    rerun_slices(spark, spec, vocab, target, chosen, rows_per_slice, seed + 1, as_of)
-    return read_slices(spark, spec, target).groupBy("sob").agg(F.count(F.lit(1)).alias("row_count"))
-
-
 # --- positional binding, text load, batches ----------------------------------------------------
 
 def bind_by_position(df: DataFrame, target_spec: list[ColumnSpec]) -> DataFrame:

@@ -125,8 +125,12 @@ def test_slice_replay_stats(spark, tables, workdir):
 
 
 def test_partition_overwrite_rerun(spark, tables, workdir):
-    got = {r.sob: r.row_count for r in G.partition_overwrite_rerun(spark, tables, target=f"{workdir}/p",
-                                                                    rerun=["7", "12", "99"], rows_per_slice=5).collect()}
+    spec, vocab = G.generation_inputs(spark, tables)
+    target = f"{workdir}/p"
+    G.write_slices(spark, G.staged_slice_plan(spark, tables), spec, vocab, target, mode="dynamic")
+    chosen = spark.createDataFrame([("7",), ("12",), ("99",)], "slice_id string")
+    G.rerun_slices(spark, spec, vocab, target, chosen, 5, seed=7)
+    got = {r.sob: r["count"] for r in G.read_slices(spark, spec, target).groupBy("sob").count().collect()}
     want = dict(sql_list(tables, "SELECT sob, count(*) FROM property_views WHERE sob IS NOT NULL GROUP BY sob"))
     want.update({"7": 5, "12": 5, "99": 5})
     assert got == want
