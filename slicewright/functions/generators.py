@@ -67,7 +67,7 @@ def gen_timestamp(seed: int, column: str, slice_col: Column, row_col: Column, as
     start = add_months(end, -LOOKBACK_MONTHS)
     seconds = (end - start).days * 86400
     offset = uniform_index(seed, column, slice_col, row_col, seconds + 1)
-    base = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    base = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("SECOND", offset, base)
 
 

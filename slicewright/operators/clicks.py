@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import micros_between
 from ..session import checkpoint_root
 
 # Dimension tables up to this many rows and bytes are broadcast to every task.
@@ -98,7 +99,7 @@ def locale_counts(df: DataFrame) -> DataFrame:
 
 
 def delay_micros(df_start: str = "event_ts", df_end: str = "received_ts") -> Column:
-    return F.timestamp_diff("MICROSECOND", F.col(df_start), F.col(df_end))
+    return micros_between(F.col(df_start), F.col(df_end))
 
 
 def late_arrivals_by_hour(df: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
@@ -225,7 +226,7 @@ def sessionize(clicks: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -
     c = clicks.select("user_id", "event_ts", "property_id", F.date_trunc(bucket, "event_ts").alias("_b"))
     w = Window.partitionBy("user_id", "_b").orderBy("event_ts")
     prev = F.lag("event_ts").over(w)
-    starts = F.when(prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("event_ts")) > gap), 1).otherwise(0)
+    starts = F.when(prev.isNull() | (micros_between(prev, F.col("event_ts")) > gap), 1).otherwise(0)
     # Materialized once: the partial sessions and the property pairs both read it.
     c = c.withColumn("_new", starts).withColumn(
         "_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -237,7 +238,7 @@ def sessionize(clicks: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -
     prev_end = F.lag("_end").over(wu)
     local = local.withColumn(
         "_g_new",
-        F.when(prev_end.isNull() | (F.timestamp_diff("MICROSECOND", prev_end, F.col("_start")) > gap), 1).otherwise(0),
+        F.when(prev_end.isNull() | (micros_between(prev_end, F.col("_start")) > gap), 1).otherwise(0),
     ).withColumn("_g", F.sum("_g_new").over(wu.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     mapping = local.withColumn(
         "session_start", F.min("_start").over(Window.partitionBy("user_id", "_g"))

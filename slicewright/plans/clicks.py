@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import micros_between
 from ..operators import clicks as C
 from ..session import read_table
 
@@ -272,7 +273,7 @@ def copy_arrival_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_event = ev.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"), F.min("received_ts").alias("first"), F.max("received_ts").alias("last")
     ).where(F.col("copies") > 1)
-    gap = F.floor(F.timestamp_diff("SECOND", F.col("first"), F.col("last")) / F.lit(3600)).cast("long")
+    gap = F.floor(micros_between(F.col("first"), F.col("last")) / F.lit(3_600_000_000)).cast("long")
     return per_event.groupBy(gap.alias("gap_hours")).agg(
         F.count(F.lit(1)).alias("events"), F.sum("copies").cast("long").alias("copies")
     )

@@ -81,3 +81,19 @@ def test_broadcast_only_under_measured_size(spark):
     facts = spark.range(0, 1000).selectExpr("id % 60 AS k")
     joined = join_dimension(facts, dim, facts.k == dim.id)
     assert joined.count() == 1000
+
+
+def test_delays_ignore_session_time_zone(spark):
+    import datetime as dt
+    from slicewright.functions.timestamps import micros_between
+    rows = [(dt.datetime(2026, 3, 8, 1, 30), dt.datetime(2026, 3, 8, 3, 30, 0, 250)),
+            (dt.datetime(2026, 6, 30, 23, 59, 59, 999999), dt.datetime(2026, 7, 1, 0, 0, 1)),
+            (dt.datetime(2026, 7, 1, 12, 0), dt.datetime(2026, 7, 1, 11, 0))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [r[0] for r in df.select(micros_between(F.col("a"), F.col("b"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [7_200_000_250, 1_000_001, -3_600_000_000]

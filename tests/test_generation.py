@@ -254,3 +254,14 @@ def test_big_slice_spreads_over_tasks(spark):
     assert len(hot_tasks) >= 6
     assert max(r["count"] for r in hot_tasks) <= 20_000
     assert sum(r["count"] for r in hot_tasks) == 60_000
+
+
+def test_timestamps_ignore_session_time_zone(spark, small):
+    utc = sorted(r.value for r in G.gen_timestamp_column(spark, small, n_rows=300).collect())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = sorted(r.value for r in G.gen_timestamp_column(spark, small, n_rows=300).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == other
