@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from oracle import sql_list
 from slicewright.functions.generators import add_months
-from slicewright.operators.generate import column_rule, expand_slices, ROW, SLICE
+from slicewright.operators.generate import column_rule, expand_slices, SLICE
 from slicewright.plans import generation as G
 from slicewright.session import read_table
 from slicewright.sources.specs import load_spec
