@@ -105,3 +105,25 @@ def property_daily_upsert(spark: SparkSession, tables_dir: str, table: str | Non
     for run in runs + runs[:1]:
         upsert_hours(spark, events, properties, table, run)
     return read_rollup_table(spark, table)
+
+
+def ingest_new_hours(spark: SparkSession, source: str, schema: T.StructType, target: str, hours: list[str],
+                     fmt: str = "parquet", horizon_hours: int | None = None) -> None:
+    """Ingest only the given hour folders of a landing area into the clean table.
+
+    Only the named hour folders are listed and read; their rows are validated, reduced to the earliest
+    copy of each event, and stripped of events the clean table already holds
+    within the look-back window, so each run costs about one batch of hours
+    however long the table grows. The run's output replaces its own folders
+    (keyed by its first hour), so running the same hours again changes nothing.
+    Hours must be ingested in arrival order.
+    """
+    from ..sources.hourly import read_hour_list
+    from ..streaming.events import DEDUPE_HORIZON_HOURS, process_batch
+
+    if not hours:
+        return
+    ordered = sorted(hours)
+    batch = read_hour_list(spark, source, schema, ordered, fmt)
+    process_batch(batch, int(ordered[0]), target, f"{target}-quarantine",
+                  DEDUPE_HORIZON_HOURS if horizon_hours is None else horizon_hours)

@@ -180,3 +180,15 @@ def test_dense_index_matches_row_number(spark):
         want[r.id] = acc
         acc += r.w
     assert got == want
+
+
+def test_incremental_hour_ingest(spark, data_root, workdir):
+    from slicewright.streaming.events import read_ingested
+    odd = f"{data_root}/odd"
+    ev = spark.read.parquet(f"{odd}/webclick_events.parquet")
+    ev.repartition(3).write.partitionBy("datehour").parquet(f"{workdir}/landing")
+    hours = sorted(r[0] for r in ev.select("datehour").distinct().collect())
+    runs = [hours[i:i + 100] for i in range(0, len(hours), 100)]
+    for run in runs + runs[1:2]:
+        E.ingest_new_hours(spark, f"{workdir}/landing", ev.schema, f"{workdir}/clean", run)
+    assert_same(read_ingested(spark, f"{workdir}/clean", ev.select(*EVENT_COLUMNS).schema), odd, Q.CLEAN_EVENTS_SQL)

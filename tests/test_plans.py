@@ -82,3 +82,14 @@ def test_hour_range_prunes_folders(spark, data_root, workdir):
     assert "PartitionFilters: [isnotnull(datehour" in p and "2026060200" in p
     assert df.count() == ev.where("datehour BETWEEN '2026060200' AND '2026060223'").count()
     assert df.schema["datehour"].dataType.simpleString() == "string"
+
+
+def test_hour_list_reads_only_named_folders(spark, data_root, workdir):
+    from slicewright.sources.hourly import read_hour_list
+    ev = spark.read.parquet(f"{data_root}/sf0.001/webclick_events.parquet")
+    ev.write.partitionBy("datehour").parquet(f"{workdir}/h")
+    hours = ["2026060105", "2026060106", "2099010100"]
+    df = read_hour_list(spark, f"{workdir}/h", ev.schema, hours)
+    assert all("datehour=20260601" in f for f in df.inputFiles())
+    assert df.count() == ev.where(ev.datehour.isin(hours)).count()
+    assert read_hour_list(spark, f"{workdir}/h", ev.schema, ["2099010100"]).count() == 0
