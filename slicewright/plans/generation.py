@@ -256,6 +256,9 @@ def gen_batches_resume(spark: SparkSession, tables_dir: str, n_rows: int | None
     if stop_after is not None:
         generate_in_batches(spark, spec, vocab, target, n, batch_size, slice_id, seed, as_of, max_batches=stop_after)
     generate_in_batches(spark, spec, vocab, target, n, batch_size, slice_id, seed, as_of)
+    if sinks.existing_schema(spark, target) is None:
+        # No batch was due (zero rows asked for): the folder was never made.
+        return spark.createDataFrame([], spec_schema(spec))
     return sinks.read_with_schema(spark, target, spec_schema(spec))
 
 

@@ -265,3 +265,9 @@ def test_timestamps_ignore_session_time_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert utc == other
+
+
+@pytest.mark.parametrize("n", [0, 1, 1000, 1001])
+def test_batch_edges_write_exactly_n(spark, small, workdir, n):
+    df = G.gen_batches_resume(spark, small, n_rows=n, batch_size=1000, target=f"{workdir}/b{n}")
+    assert df.count() == n
