@@ -1,13 +1,19 @@
 """Learn each column's value frequencies and draw new values that follow them.
 
-For a column, the table of (value, count) is laid out on a line of length
-``total``: each value owns the interval ``[lo, lo + count)``. A generated cell
-draws a repeatable point ``u`` on that line and takes the value whose interval
-holds it. The lookup is an equi-join on fixed-width buckets of the line (each
-value is listed under every bucket its interval touches) plus a range filter,
-so it needs no sort of the generated rows and no cross join. A value that holds
-a large share of rows (a hot slice key) simply spans many buckets, and the draws
-stay uniform over buckets, so neither side of the join is skewed.
+All columns are fitted in one pass: every cell becomes a (column, value) pair,
+with the value written as JSON text so that columns of any type share one
+table, and one aggregation counts each pair. Within a column the values are
+laid out on a line of length ``total`` (the row count), each owning the
+interval ``[lo, lo + count)``; the layout order is the JSON text, which is as
+good as any fixed order for sampling.
+
+A generated cell draws a repeatable point ``u`` on that line and takes the
+value whose interval holds it. The lookup is an equi-join on fixed-width
+buckets of the line (each value is listed under every bucket its interval
+touches) plus a range filter, so it needs no sort of the generated rows and no
+cross join. A value that holds a large share of rows (a hot slice key) simply
+spans many buckets, and the draws stay uniform over buckets, so neither side
+of the join is skewed.
 """
 
 from __future__ import annotations
@@ -28,48 +34,69 @@ BROADCAST_MAX_ENTRIES = 2_000_000
 
 @dataclass
 class FittedColumn:
+    position: int
     name: str
     dtype: T.DataType
-    table: DataFrame  # _sw_bucket long, _sw_lo long, _sw_hi long, value
     total: int
     width: int
     broadcastable: bool
 
 
-def fit_column(df: DataFrame, name: str) -> FittedColumn:
-    """Value frequencies of one column (null included) as bucketed intervals."""
-    freq = df.groupBy(F.col(f"`{name}`").alias("value")).agg(F.count(F.lit(1)).alias("_sw_n"))
-    stats = freq.agg(F.count(F.lit(1)).alias("k"), F.sum("_sw_n").alias("total")).first()
-    k, total = int(stats["k"]), int(stats["total"] or 0)
-    if total == 0:
-        raise ValueError("cannot fit an empty table")
-    width = max(1, math.ceil(total / k))
-    placed = with_running_offset(freq, [F.col("value").asc_nulls_first()], "_sw_n", "_sw_lo")
-    lo, hi = F.col("_sw_lo"), F.col("_sw_lo") + F.col("_sw_n")
-    table = placed.select(
-        "value", lo.alias("_sw_lo"), hi.alias("_sw_hi"),
-        F.explode(F.sequence(F.floor(lo / width).cast("long"), F.floor((hi - 1) / width).cast("long"))).alias("_sw_bucket"),
-    )
-    entries = k + total // width + k
-    return FittedColumn(name, df.schema[name].dataType, table, total, width, entries <= BROADCAST_MAX_ENTRIES)
+@dataclass
+class FittedTable:
+    columns: list[FittedColumn]
+    # _sw_c int, _sw_j string (value as JSON), _sw_lo long, _sw_hi long, _sw_bucket long
+    table: DataFrame
 
 
-def fit_table(df: DataFrame) -> list[FittedColumn]:
-    return [fit_column(df, c) for c in df.columns]
+def fit_table(df: DataFrame) -> FittedTable:
+    """Value frequencies of every column (nulls included), as bucketed intervals."""
+    names = df.columns
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_sw_c"), F.to_json(F.struct(F.col(f"`{n}`").alias("v"))).alias("_sw_j"))
+        for i, n in enumerate(names)
+    ])).alias("_sw_p")).select("_sw_p._sw_c", "_sw_p._sw_j")
+    freq = cells.groupBy("_sw_c", "_sw_j").agg(F.count(F.lit(1)).alias("_sw_n"))
+    placed = with_running_offset(freq, ["_sw_c", "_sw_j"], "_sw_n", "_sw_at")
+    per_column = placed.groupBy("_sw_c").agg(
+        F.min("_sw_at").alias("_sw_start"), F.count(F.lit(1)).alias("k"), F.sum("_sw_n").alias("total")
+    )
+    stats = {r["_sw_c"]: r for r in per_column.collect()}
+    if not stats:
+        raise ValueError("cannot fit an empty table")
+    columns = []
+    widths = []
+    for i, n in enumerate(names):
+        k, total = int(stats[i]["k"]), int(stats[i]["total"])
+        width = max(1, math.ceil(total / k))
+        entries = 2 * k + total // width
+        columns.append(FittedColumn(i, n, df.schema[n].dataType, total, width, entries <= BROADCAST_MAX_ENTRIES))
+        widths.append((i, int(stats[i]["_sw_start"]), width))
+    starts = df.sparkSession.createDataFrame(widths, "_sw_c int, _sw_start long, _sw_w long")
+    lo = F.col("_sw_at") - F.col("_sw_start")
+    hi = lo + F.col("_sw_n")
+    table = placed.join(F.broadcast(starts), "_sw_c").select(
+        "_sw_c", "_sw_j", lo.alias("_sw_lo"), hi.alias("_sw_hi"),
+        F.explode(F.sequence(F.floor(lo / F.col("_sw_w")).cast("long"),
+                             F.floor((hi - 1) / F.col("_sw_w")).cast("long"))).alias("_sw_bucket"),
+    ).checkpoint(eager=True)
+    return FittedTable(columns, table)
 
 
-def draw_column(rows: DataFrame, fitted: FittedColumn, seed: int, slice_col: Column, row_col: Column) -> DataFrame:
-    """Add column ``fitted.name`` drawn from the fitted frequencies."""
-    u = f"_sw_u_{fitted.name}"
-    b = f"_sw_b_{fitted.name}"
-    side = fitted.table.select(
+def draw_column(rows: DataFrame, fitted: FittedTable, column: FittedColumn, seed: int, slice_col: Column,
+                row_col: Column) -> DataFrame:
+    """Add column ``column.name`` drawn from its fitted frequencies."""
+    u = f"_sw_u{column.position}"
+    b = f"_sw_b{column.position}"
+    side = fitted.table.where(F.col("_sw_c") == column.position).select(
         F.col("_sw_bucket").alias(b), F.col("_sw_lo").alias(f"{u}_lo"), F.col("_sw_hi").alias(f"{u}_hi"),
-        F.col("value").alias(fitted.name),
+        F.col("_sw_j").alias(f"{u}_j"),
     )
-    if fitted.broadcastable:
+    if column.broadcastable:
         side = F.broadcast(side)
-    drawn = rows.withColumn(u, uniform_index(seed, f"fit:{fitted.name}", slice_col, row_col, fitted.total)).withColumn(
-        b, F.floor(F.col(u) / fitted.width).cast("long")
+    drawn = rows.withColumn(u, uniform_index(seed, f"fit:{column.name}", slice_col, row_col, column.total)).withColumn(
+        b, F.floor(F.col(u) / column.width).cast("long")
     )
     joined = drawn.join(side, b).where((F.col(f"{u}_lo") <= F.col(u)) & (F.col(u) < F.col(f"{u}_hi")))
-    return joined.drop(u, b, f"{u}_lo", f"{u}_hi")
+    value = F.from_json(F.col(f"{u}_j"), T.StructType([T.StructField("v", column.dtype)]))["v"]
+    return joined.withColumn(column.name, value).drop(u, b, f"{u}_lo", f"{u}_hi", f"{u}_j")

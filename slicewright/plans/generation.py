@@ -427,8 +427,8 @@ def generate_fitted(spark: SparkSession, source: DataFrame, n_rows: int, seed: i
 
     fitted = fit_table(source)
     rows = base_rows(spark, n_rows, slice_id)
-    for f in fitted:
-        rows = draw_column(rows, f, seed, F.col(SLICE), F.col(ROW))
+    for column in fitted.columns:
+        rows = draw_column(rows, fitted, column, seed, F.col(SLICE), F.col(ROW))
     return rows.select(*[F.col(f"`{c}`") for c in source.columns])
 
 
