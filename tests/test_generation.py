@@ -213,6 +213,11 @@ def test_fitted_rows_follow_frequencies(spark, tables):
     gen_share = {r.sob: r["count"] / 30000 for r in gen.groupBy("sob").count().collect()}
     assert set(gen_share) <= set(src_share)
     assert max(abs(gen_share.get(k, 0) - v) for k, v in src_share.items()) < 0.02
+    for c in src.columns:
+        assert gen.select(c).subtract(src.select(c)).count() == 0, c
+    src_null = src.where(F.col("property_id").isNull()).count() / n_src
+    gen_null = gen.where(F.col("property_id").isNull()).count() / 30000
+    assert abs(src_null - gen_null) < 0.01
 
 
 def test_rows_with_spec_rejects_nulls(spark, tables):
