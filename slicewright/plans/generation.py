@@ -56,21 +56,24 @@ def generate_plan_rows(plan: DataFrame, spec: list[ColumnSpec], vocab: Vocabular
 # --- one slice -------------------------------------------------------------------------------
 
 def generate_slice_to_parquet(spark: SparkSession, spec: list[ColumnSpec], vocab: Vocabulary, target: str,
-                              slice_id: str, n_rows: int, seed: int = SEED, as_of=AS_OF) -> DataFrame:
-    """Append one generated slice to a Parquet folder and read the folder back."""
-    df = generate_rows(spark, spec, vocab, slice_id, n_rows, seed, as_of)
+                              slice_id: str, n_rows: int, seed: int = SEED, as_of=AS_OF,
+                              fit_length: bool = False) -> DataFrame:
+    """Append one generated slice to a Parquet folder and read the folder back.
+    With ``fit_length`` strings are cut to their declared lengths, as a
+    warehouse load of the declared column types requires."""
+    df = generate_rows(spark, spec, vocab, slice_id, n_rows, seed, as_of, fit_length=fit_length)
     sinks.append_parquet(df, target)
     return sinks.read_with_schema(spark, target, spec_schema(spec))
 
 
 def generate_slice_parquet(spark: SparkSession, tables_dir: str, target: str | None = None,
                            spec_name: str = STAGED, slice_id: str = "0", n_rows: int | None = None,
-                           seed: int = SEED, as_of=AS_OF) -> DataFrame:
+                           seed: int = SEED, as_of=AS_OF, fit_length: bool = False) -> DataFrame:
     """Fill one slice from a column spec and append it to a Parquet folder for a bulk load."""
     spec, vocab = generation_inputs(spark, tables_dir, spec_name)
     n = staged_row_count(spark, tables_dir) if n_rows is None else n_rows
     target = target or scratch_path(spark, "slice")
-    return generate_slice_to_parquet(spark, spec, vocab, target, slice_id, n, seed, as_of)
+    return generate_slice_to_parquet(spark, spec, vocab, target, slice_id, n, seed, as_of, fit_length)
 
 
 # --- many slices -----------------------------------------------------------------------------

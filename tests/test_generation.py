@@ -276,3 +276,11 @@ def test_timestamps_ignore_session_time_zone(spark, small):
 def test_batch_edges_write_exactly_n(spark, small, workdir, n):
     df = G.gen_batches_resume(spark, small, n_rows=n, batch_size=1000, target=f"{workdir}/b{n}")
     assert df.count() == n
+
+
+def test_fit_length_cuts_to_declared_lengths(spark, small, workdir):
+    plain = G.generate_slice_parquet(spark, small, target=f"{workdir}/a", n_rows=300)
+    fitted = G.generate_slice_parquet(spark, small, target=f"{workdir}/b", n_rows=300, fit_length=True)
+    assert max(len(r.property_id) for r in plain.collect()) == 14
+    assert max(len(r.property_id) for r in fitted.collect()) == 10
+    assert all(len(r.core_action) <= 20 and len(r.property_name) <= 100 for r in fitted.collect())
