@@ -73,7 +73,8 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
     ``total_cores`` cores: shuffle partitions so each holds about
     ``target_partition_bytes`` (and at least two waves of tasks), scan splits of
     the same size, and adaptive execution to coalesce small partitions and split
-    skewed ones at run time. Apply them on the session builder."""
+    skewed ones at run time, and a RocksDB state store so streaming state can
+    outgrow the heap. Apply them on the session builder."""
     partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
@@ -83,4 +84,7 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Streaming state (running word counts) kept off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
