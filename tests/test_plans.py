@@ -93,3 +93,14 @@ def test_hour_list_reads_only_named_folders(spark, data_root, workdir):
     assert all("datehour=20260601" in f for f in df.inputFiles())
     assert df.count() == ev.where(ev.datehour.isin(hours)).count()
     assert read_hour_list(spark, f"{workdir}/h", ev.schema, ["2099010100"]).count() == 0
+
+
+def test_sessions_first_shuffle_by_user_and_hour(spark, tables):
+    p = plan(clicks.sessionize_clicks(spark, tables))
+    assert "hashpartitioning(user_id" in p and ", _b" in p
+
+
+def test_global_sort_splits_repeated_keys(spark, tables):
+    p = plan(keyvalue.sort_global(spark, tables))
+    ranges = [line for line in p.splitlines() if "rangepartitioning" in line]
+    assert ranges and all("_tie" in line for line in ranges)
