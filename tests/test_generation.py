@@ -284,3 +284,17 @@ def test_fit_length_cuts_to_declared_lengths(spark, small, workdir):
     assert max(len(r.property_id) for r in plain.collect()) == 14
     assert max(len(r.property_id) for r in fitted.collect()) == 10
     assert all(len(r.core_action) <= 20 and len(r.property_name) <= 100 for r in fitted.collect())
+
+
+def test_dictionary_paths_agree(spark, small, monkeypatch):
+    from slicewright.operators.generate import add_words, base_rows
+    from slicewright.sources import vocabulary as V
+    words = read_table(spark, small, "vocab_words")
+    dense = V.Vocabulary.from_table(words)
+    gapped = V.Vocabulary.from_table(words.withColumn("word_no", F.col("word_no") * 3 + 7))
+    monkeypatch.setattr(V, "BROADCAST_MAX_WORDS", 1)
+    shuffled = V.Vocabulary.from_table(words)
+    assert not shuffled.broadcastable and dense.broadcastable
+    base = base_rows(spark, 2000, "4")
+    outs = [sorted(map(tuple, add_words(base, v, 42, "w", k=2).collect())) for v in (dense, gapped, shuffled)]
+    assert outs[0] == outs[1] == outs[2]
