@@ -162,11 +162,13 @@ def clean_events(df: DataFrame) -> DataFrame:
     )
 
 
-def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                              max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+def small_enough_to_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
     """Measure a dimension before shipping it to every task: at most
-    ``max_rows`` rows and about ``max_bytes`` of row text. Reading stops after
-    ``max_rows + 1`` rows, so a large table is not scanned in full."""
+    ``max_rows`` rows and about ``max_bytes`` of row text (the module bounds by
+    default). Reading stops after ``max_rows + 1`` rows, so a large table is not
+    scanned in full."""
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    max_bytes = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
     probe = df.limit(max_rows + 1).agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0)).alias("b"),

@@ -97,3 +97,11 @@ def test_delays_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [7_200_000_250, 1_000_001, -3_600_000_000]
+
+
+def test_family_join_without_broadcast(spark, tables, monkeypatch):
+    from slicewright.operators import clicks as ops
+    monkeypatch.setattr(ops, "BROADCAST_MAX_ROWS", 10)
+    assert not ops.small_enough_to_broadcast(spark.read.parquet(f"{tables}/properties.parquet"))
+    df = Q.events_per_family(spark, tables)
+    assert_same(df, tables, Q.EVENTS_FAMILY_SQL)
