@@ -52,9 +52,16 @@ class CharacterIds:
 
 def vocabulary(texts: DataFrame) -> CharacterIds:
     """The characters that ``text`` uses often enough: fewer than 2 ** 16 of them, the most frequent."""
-    uses = (texts.select(F.explode(F.split("text", "")).alias("c")).where("c <> ''").groupBy("c").count()
-            .where(F.col("count") >= MIN_CHARACTER_USES).orderBy(F.desc("count"), "c").limit(2**16 - 4))
-    return CharacterIds([ord(r.c) for r in uses.collect()])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = "".join(t or "" for t in batch.column("text").to_pylist())
+            codes, uses = np.unique(np.frombuffer(texts.encode("utf-32-le", "surrogatepass"), np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(uses)], names=["code", "uses"])
+
+    uses = (texts.select("text").mapInArrow(count, "code long, uses long").groupBy("code").agg(F.sum("uses").alias("uses"))
+            .where(F.col("uses") >= MIN_CHARACTER_USES).orderBy(F.desc("uses"), "code").limit(2**16 - 4))
+    return CharacterIds([r.code for r in uses.collect()])
 
 
 def loss_differences(df: DataFrame, characters: CharacterIds, id_col: str = "doc_id", text_col: str = "text",
@@ -84,10 +91,10 @@ def loss_differences(df: DataFrame, characters: CharacterIds, id_col: str = "doc
                 parts = ([], [])
                 for text, target in zip(batch.column("text")[start:end], batch.column("is_target")[start:end]):
                     parts[target.as_py()].append(characters.ngrams(text.as_py()))
-                target = np.concatenate([np.empty(0, np.uint64), *parts[1]])
-                grams, where = np.unique(np.concatenate([*parts[0], target]), return_inverse=True)
-                uses = np.bincount(where, minlength=len(grams))
-                aimed = np.bincount(where[len(where) - len(target):], minlength=len(grams))
+                target, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *parts[1]]), return_counts=True)
+                grams, uses = np.unique(np.concatenate([*parts[0], *parts[1]]), return_counts=True)
+                aimed = np.zeros(len(grams), np.int64)
+                aimed[np.searchsorted(grams, target)] = counts
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([blocks[start]] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(uses), pa.array(aimed)],
                     names=["block", "gram", "uses", "aimed"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -33,8 +34,9 @@ PARTITIONS_PER_MERGE = 32
 # The split rule that belongs to the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-_PIECE_TYPES = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(),
+PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
+                "sequence_id long, offset long")
+_PIECE_TYPES = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "ids_crc32": pa.int64(),
                 "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()}
 _STAGED_SCHEMA = PIECE_SCHEMA + ", open boolean, merge_group long"
 _ENCODERS: dict = {}
@@ -87,8 +89,8 @@ class OpenWindows:
 def _lay_out(pieces: list, sequence_id: int) -> Iterator[tuple]:
     """The rows of one window: its pieces follow each other from offset 0."""
     offset = 0
-    for doc_id, start, length, ids, doc_tokens in pieces:
-        yield (doc_id, start, length, ids, doc_tokens, sequence_id, offset)
+    for doc_id, start, length, *rest in pieces:
+        yield (doc_id, start, length, *rest, sequence_id, offset)
         offset += length
 
 
@@ -99,11 +101,12 @@ def _arrow(rows: list[tuple]) -> list[pa.Array]:
 
 def pack_documents(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
                    sequence_tokens: int = SEQUENCE_TOKENS, open_windows: int = OPEN_WINDOWS,
-                   end_id: int = END_ID) -> DataFrame:
+                   end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
     """One row per piece of a document, with the sequence and offset it takes.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
-    integers; the pieces of a sequence fill it from offset 0 without gaps and
+    integers, and ``ids_crc32`` their CRC-32; without ``with_ids`` a plan of the
+    sequences is made that leaves ``ids`` null and so moves no tokens. The pieces of a sequence fill it from offset 0 without gaps and
     add up to at most ``sequence_tokens``. Every token of every document, the
     end token included, is in exactly one piece. A null or empty text is its
     end token alone; a null id stays null; repeated rows are packed as often as
@@ -129,7 +132,7 @@ def pack_documents(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col
                 total = len(ids)
                 for start in range(0, total, sequence_tokens):
                     part = ids[start:start + sequence_tokens]
-                    piece = (doc_id, start, len(part), part.tobytes(), total)
+                    piece = (doc_id, start, len(part), part.tobytes() if with_ids else None, zlib.crc32(part), total)
                     closed = [piece] if len(part) == sequence_tokens else windows.place(len(part), piece)
                     if closed:
                         rows.extend(_lay_out(closed, sequence))
@@ -149,7 +152,7 @@ def pack_documents(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col
         left = left.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
         sequence = (1 << 62) + (left["merge_group"][0].as_py() << 36)
         windows, done, rows = OpenWindows(sequence_tokens, left.num_rows), [], []
-        for piece in zip(*(left[c].to_pylist() for c in list(_PIECE_TYPES)[:5])):
+        for piece in zip(*(left[c].to_pylist() for c in list(_PIECE_TYPES)[:6])):
             if full := windows.place(piece[2], piece):
                 done.append(full)
         for number, pieces in enumerate([*done, *windows.drain()]):
@@ -172,10 +175,5 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every piece of every packed document, its ids reduced to their CRC-32."""
-    return piece_checksums(pack_documents(read_table(spark, tables_dir, "documents"), read_ranks()))
-
-
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+    """Where every piece of every document goes, with the checksum of its ids."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), read_ranks(), with_ids=False).drop("ids")
