@@ -24,6 +24,9 @@ EVENT_COLUMNS = [
     "is_logged_in", "mobile_device_locale", "core_action", "page_views", "page_url", "device", "tags",
 ]
 
+# What a property-day rollup needs of an event, finding its earliest copy included.
+ROLLUP_INPUT = ["event_id", "event_ts", "received_ts", "property_id", "user_id", "session_id", "is_logged_in", "page_views"]
+
 # A valid property id: 14 hexadecimal digits, either case.
 PROPERTY_ID_PATTERN = r"\A[0-9a-fA-F]{14}\z"
 
@@ -195,12 +198,13 @@ def events_family_join(events: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
-def distinct_users_approx(df: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """HyperLogLog++ estimate of signed-in users per property and day."""
+def distinct_users_approx(df: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Sketched estimate of signed-in users per property and day. The sketch
+    lists its members while they are few, so small groups are nearly exact."""
     return (
         df.where(F.col("property_id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
         .groupBy("property_id", F.to_date("event_ts").alias("utc_date"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_buckets))).alias("approx_users"))
     )
 
 

@@ -42,6 +42,10 @@ class FittedColumn:
     broadcastable: bool
 
 
+# Times keep their microseconds on the way through JSON.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 @dataclass
 class FittedTable:
     columns: list[FittedColumn]
@@ -53,7 +57,7 @@ def fit_table(df: DataFrame) -> FittedTable:
     """Value frequencies of every column (nulls included), as bucketed intervals."""
     names = df.columns
     cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_sw_c"), F.to_json(F.struct(F.col(f"`{n}`").alias("v"))).alias("_sw_j"))
+        F.struct(F.lit(i).alias("_sw_c"), F.to_json(F.struct(F.col(f"`{n}`").alias("v")), EXACT_TIMES).alias("_sw_j"))
         for i, n in enumerate(names)
     ])).alias("_sw_p")).select("_sw_p._sw_c", "_sw_p._sw_j")
     freq = cells.groupBy("_sw_c", "_sw_j").agg(F.count(F.lit(1)).alias("_sw_n"))
@@ -98,5 +102,5 @@ def draw_column(rows: DataFrame, fitted: FittedTable, column: FittedColumn, seed
         b, F.floor(F.col(u) / column.width).cast("long")
     )
     joined = drawn.join(side, b).where((F.col(f"{u}_lo") <= F.col(u)) & (F.col(u) < F.col(f"{u}_hi")))
-    value = F.from_json(F.col(f"{u}_j"), T.StructType([T.StructField("v", column.dtype)]))["v"]
+    value = F.from_json(F.col(f"{u}_j"), T.StructType([T.StructField("v", column.dtype)]), EXACT_TIMES)["v"]
     return joined.withColumn(column.name, value).drop(u, b, f"{u}_lo", f"{u}_hi", f"{u}_j")

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from ..functions import generators as G
 from ..sources.specs import ColumnSpec
 from ..sources.vocabulary import Vocabulary
+from .indexing import with_running_offset
 
 SLICE = "_sw_slice"
 ROW = "_sw_row"
@@ -64,10 +65,10 @@ def expand_slices(plan: DataFrame, slice_col: str = "slice_id", count_col: str =
                   rows_per_chunk: int = ROWS_PER_CHUNK, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Coordinates for every row of every slice of a plan ``(slice, count)``.
 
-    A slice is cut into chunks of at most ``rows_per_chunk`` rows; the small
-    chunk table is range-partitioned by (slice, chunk) so a slice of tens of
-    millions of rows spreads over many tasks while neighbouring chunks share a
-    task, and only then is each chunk exploded into rows. Slices with a count
+    A slice is cut into chunks of at most ``rows_per_chunk`` rows. The chunks, in
+    order, are dealt to tasks by the rows before them, so every task makes about
+    as many rows, however large or small the slices are, and neighbouring chunks
+    share a task. Only then is each chunk exploded into rows. Slices with a count
     of zero get no rows; negative counts raise.
     """
     spark = plan.sparkSession
@@ -81,7 +82,11 @@ def expand_slices(plan: DataFrame, slice_col: str = "slice_id", count_col: str =
         SLICE, "_sw_n",
         F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(_sw_n - 1) div {c}"))).alias("_sw_chunk"),
     )
-    chunks = chunks.repartitionByRange(partitions_for(spark, total, rows_per_task), SLICE, "_sw_chunk")
+    tasks = partitions_for(spark, total, rows_per_task)
+    chunks = chunks.withColumn("_sw_rows", F.least(F.lit(c).cast("long"), F.col("_sw_n") - F.col("_sw_chunk") * c))
+    chunks = with_running_offset(chunks, [SLICE, "_sw_chunk"], "_sw_rows", "_sw_before")
+    task = F.floor(F.col("_sw_before") * tasks / F.lit(max(total, 1))).cast("int")
+    chunks = chunks.repartitionById(tasks, F.least(task, F.lit(tasks - 1)))
     first = F.col("_sw_chunk") * c
     last = F.least(first + c, F.col("_sw_n")) - 1
     return chunks.select(SLICE, F.explode(F.sequence(first, last)).alias(ROW))
@@ -93,10 +98,11 @@ def _rule_range(generator: str) -> tuple[int, int] | None:
 
 
 def _scaled(seed, name, s, r, dtype) -> Column:
-    """100..1000 in steps of one unit of the type's last decimal place."""
-    scale = dtype.scale if isinstance(dtype, T.DecimalType) else 2
-    units = G.gen_int(seed, name, s, r, 100 * 10**scale, 1000 * 10**scale)
-    return (units.cast(T.DecimalType(38, 0)) / F.lit(10**scale)).cast(dtype)
+    """100..1000 divided by a power of ten: by the type's decimal places, or by
+    more where four digits wouldn't fit before the point."""
+    places = max(dtype.scale, 4 - (dtype.precision - dtype.scale)) if isinstance(dtype, T.DecimalType) else 2
+    units = G.gen_int(seed, name, s, r, 100, 1000)
+    return (units.cast(T.DecimalType(38, 0)) / F.lit(10**places)).cast(dtype)
 
 
 def column_rule(c: ColumnSpec) -> str:

@@ -30,12 +30,25 @@ class SchemaMismatch(ValueError):
     """Raised when an append would mix schemas in one folder."""
 
 
+def nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed because the path is missing or empty, and not for another reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def by_partition(df: DataFrame, column: str) -> DataFrame:
+    """Rows brought together by a partition column before a partitioned write,
+    so that files follow rows and not tasks; a large partition keeps several tasks."""
+    return df.hint("rebalance", column)
+
+
 def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
     """The schema of the data already at ``path``, or None when there is none."""
     try:
         return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if nothing_there(error):
+            return None
+        raise
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:

@@ -228,7 +228,8 @@ FROM (
 
 def property_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean events rolled up per property and day."""
-    return C.property_daily_rollup(clean_events(spark, tables_dir), _properties(spark, tables_dir))
+    events = _events(spark, tables_dir).select(*C.ROLLUP_INPUT)
+    return C.property_daily_rollup(C.clean_events(events), _properties(spark, tables_dir))
 
 
 PROPERTY_DAILY_ROLLUP_SQL = f"""

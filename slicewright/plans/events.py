@@ -30,9 +30,9 @@ def ingest_events(events: DataFrame, target: str, quarantine: str) -> None:
     valid event, and write the clean table partitioned by hour. Both outputs
     replace only the hour folders they write, so a rerun does not double them."""
     good, bad = C.split_valid(events)
-    sinks.overwrite_partitions(bad, quarantine, ["datehour"])
+    sinks.overwrite_partitions(sinks.by_partition(bad, "datehour"), quarantine, ["datehour"])
     clean = C.earliest_per_event(good, [c for c in C.EVENT_COLUMNS if c in good.columns])
-    sinks.overwrite_partitions(clean.select(*[c for c in events.columns]), target, ["datehour"])
+    sinks.overwrite_partitions(sinks.by_partition(clean.select(*events.columns), "datehour"), target, ["datehour"])
 
 
 def ingest_hourly_orc(spark: SparkSession, source: str, target: str, quarantine: str | None = None) -> DataFrame:
@@ -64,6 +64,7 @@ def upsert_hours(spark: SparkSession, events: DataFrame, properties: DataFrame,
     hour-partitioned source.
     """
     ledger = ledger or f"{table}/_hours"
+    events = events.select("datehour", *C.ROLLUP_INPUT)
     current = spark.createDataFrame([(h,) for h in hours], "datehour string")
     seen = _hours_ledger(spark, ledger)
     # Hour lists are small (one entry per hour); as literal sets they let an

@@ -225,36 +225,46 @@ def generate_in_batches(spark: SparkSession, spec: list[ColumnSpec], vocab: Voca
     Batch j holds rows ``j*b .. min((j+1)*b, N)-1`` in folder ``batch=j``; it is
     written with dynamic partition overwrite, so a batch cut short by a stop is
     replaced, never doubled. Completed batches are recorded in a ledger beside
-    the data, and a restart continues after them. ``max_batches`` stops early.
+    the data with their settings, and a restart continues after them. Asking for
+    more rows later completes a short last batch; asking for fewer, or with
+    another batch size, slice, seed or date, is refused. ``max_batches`` stops early.
     Returns the number of batches written by this call.
     """
     if batch_size < 1:
         raise ValueError("batch size must be positive")
     ledger = f"{target}/_batches"
-    done = set()
+    settings = f"batch_size={batch_size} slice={slice_id} seed={seed} as_of={as_of}"
+    done = {}
     if sinks.existing_schema(spark, ledger) is not None:
-        done = {r[0] for r in spark.read.parquet(ledger).select("batch").distinct().collect()}
+        entries = spark.read.parquet(ledger)
+        if not entries.where(F.col("settings") != settings).isEmpty():
+            raise ValueError(f"{target} was begun with other settings than {settings}")
+        done = {r["batch"]: r["rows"] for r in entries.groupBy("batch").agg(F.max("rows").alias("rows")).collect()}
+        if sum(done.values()) > n_rows:
+            raise ValueError(f"{target} already has more than {n_rows} rows")
     written = 0
     for j in range(math.ceil(n_rows / batch_size)):
-        if j in done:
+        size = min(batch_size, n_rows - j * batch_size)
+        if done.get(j) == size:
             continue
         if max_batches is not None and written >= max_batches:
             break
-        size = min(batch_size, n_rows - j * batch_size)
         rows = generate_rows(spark, spec, vocab, slice_id, size, seed, as_of, start=j * batch_size)
         sinks.overwrite_partitions(rows.withColumn("batch", F.lit(j)), target, ["batch"])
-        spark.createDataFrame([(j, size)], "batch int, rows long").write.mode("append").parquet(ledger)
+        spark.createDataFrame([(j, size, settings)], "batch int, rows long, settings string").write.mode("append").parquet(ledger)
         written += 1
     return written
 
 
-def gen_batches_resume(spark: SparkSession, tables_dir: str, n_rows: int | None = None, batch_size: int = 100_000,
+def gen_batches_resume(spark: SparkSession, tables_dir: str, n_rows: int | None = None, batch_size: int | None = None,
                        slice_id: str = "0", seed: int = SEED, as_of=AS_OF, target: str | None = None,
-                       stop_after: int | None = None) -> DataFrame:
-    """Grow a dataset in appended batches; with ``stop_after`` the first run
-    stops early and a second run resumes. Returns the completed folder."""
+                       stop_after: int | None = 2) -> DataFrame:
+    """Grow a dataset in appended batches (by default about five); the first run
+    stops after ``stop_after`` of them and a second run resumes. Returns the
+    completed folder."""
     spec, vocab = generation_inputs(spark, tables_dir, STAGED)
     n = staged_row_count(spark, tables_dir) if n_rows is None else n_rows
+    batch_size = batch_size or max(1, min(100_000, math.ceil(n / 5)))
     target = target or scratch_path(spark, "batches")
     if stop_after is not None:
         generate_in_batches(spark, spec, vocab, target, n, batch_size, slice_id, seed, as_of, max_batches=stop_after)

@@ -38,7 +38,7 @@ def kv_filter_sorted_format(spark: SparkSession, tables_dir: str, bound: int = 1
     """Rows with a small key, ordered by key, each rendered as a text line."""
     return (
         _kv(spark, tables_dir).where(F.col("key") < bound)
-        .orderBy("key")
+        .orderBy("key", F.monotonically_increasing_id())
         .select("key", "value", format_kv_line().alias("line"))
     )
 

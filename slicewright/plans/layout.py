@@ -125,5 +125,5 @@ def write_events_row_capped(spark: SparkSession, tables_dir: str, max_rows: int
 def profile_event_layout(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write click events in hour folders, as they land, and profile the files per hour."""
     target = target or scratch_path(spark, "layout")
-    _events(spark, tables_dir).write.mode("errorifexists").partitionBy("datehour").parquet(target)
+    sinks.by_partition(_events(spark, tables_dir), "datehour").write.mode("errorifexists").partitionBy("datehour").parquet(target)
     return layout_profile(spark, target, "datehour")

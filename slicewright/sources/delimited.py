@@ -13,48 +13,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import scratch_path
+
 CORRUPT = "corrupt_record"
 
 
+_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _fields(value, schema: T.StructType, **options):
+    """A line's fields as a struct. Spaces before a quoted first field go inside its quotes,
+    where the parser keeps them and still knows the field as quoted."""
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return F.from_csv(F.regexp_replace(value, r'^( +)"', '"$1'), ddl, {**_OPTIONS, **options})
+
+
+def _data_lines(spark: SparkSession, path: str, header: bool) -> tuple[list[str], DataFrame]:
+    """The header's column names, and the lines (``value``) that are neither blank nor a header."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where(F.trim("value") != "")
+    if not header:
+        return [], lines
+    names = spark.read.options(**_OPTIONS).option("header", "true").option("recursiveFileLookup", "true").csv(path).columns
+    if not names:
+        return [], lines
+    first = _fields(F.col("value"), T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))]))
+    is_header = F.lit(True)
+    for i, name in enumerate(names):
+        is_header = is_header & first[f"c{i}"].eqNullSafe(F.lit(name))
+    return names, lines.where(~is_header)
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header line per file and types inferred over all files.
 
     Quoted fields lose their quotes, doubled quotes become one, empty fields are
-    null and leading spaces stay part of the value.
+    null and leading spaces stay part of the value, also before a quote. The
+    lines are written once with those spaces inside the quotes; Spark's reader
+    then infers the types from them.
     """
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("recursiveFileLookup", "true")
-        .csv(path)
-    )
+    names, lines = _data_lines(spark, path, header=True)
+    if not names or lines.isEmpty():
+        return spark.createDataFrame([], T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    tidy = scratch_path(spark, "csv-lines")
+    lines.select(F.regexp_replace("value", r'^( +)"', '"$1')).write.text(tidy)
+    return spark.read.options(**_OPTIONS).option("inferSchema", "true").csv(tidy).toDF(*names)
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
                      date_format: str | None = None) -> DataFrame:
     """CSV under a declared schema. A line whose field count or values do not
-    fit keeps its raw text in ``corrupt_record`` and has every other field null."""
+    fit keeps its raw text in ``corrupt_record`` and has every other field null,
+    whichever columns are selected afterwards."""
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    r = (
-        spark.read.schema(full)
-        .option("header", str(header).lower())
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("recursiveFileLookup", "true")
-    )
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     if date_format:
-        r = r.option("dateFormat", date_format)
-    df = r.csv(path)
-    bad = F.col(CORRUPT).isNotNull()
-    return df.select(
-        *[F.when(bad, F.lit(None).cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name) for f in schema.fields],
-        F.col(CORRUPT),
+        options["dateFormat"] = date_format
+    lines = _data_lines(spark, path, header)[1]
+    parsed = lines.select("value", _fields(F.col("value"), full, **options).alias("row"))
+    bad = F.col(f"row.{CORRUPT}").isNotNull()
+    return parsed.select(
+        *[F.when(~bad, F.col("row")[f.name]).alias(f.name) for f in schema.fields],
+        F.when(bad, F.col("value")).alias(CORRUPT),
     )
 
 
@@ -73,11 +92,6 @@ STAFF_SCHEMA = T.StructType([
 ])
 
 
-def header_to_names(header: str) -> list[str]:
-    """Column names from a header line: every space becomes an underscore."""
-    return [h.replace(" ", "_") for h in header.rstrip("\r\n").split(",")]
-
-
 def read_staff(spark: SparkSession, path: str) -> DataFrame:
     """Staff files: two-digit-year hire dates, decimal salaries, bad lines visible."""
     df = read_csv_checked(spark, path, STAFF_SCHEMA, header=True, date_format="MM/dd/yy")

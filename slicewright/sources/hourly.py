@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.sinks import nothing_there
+
 HOUR = "datehour"
 
 
@@ -37,6 +39,8 @@ def read_hour_list(spark: SparkSession, root: str, schema: T.StructType, hours:
     pattern = f"{root.rstrip('/')}/{HOUR}={{{','.join(sorted(set(hours)))}}}"
     try:
         df = spark.read.schema(schema).option("basePath", root).format(fmt).load(pattern)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if nothing_there(error):
+            return spark.createDataFrame([], schema)
+        raise
     return df.select(*[f.name for f in schema.fields])

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_SPEC_COLUMNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -107,13 +106,10 @@ def load_spec(column_specs: DataFrame, spec_name: str) -> list[ColumnSpec]:
         column_specs.where(F.col("spec_name") == spec_name)
         .dropDuplicates(["position"])
         .orderBy("position")
-        .limit(MAX_SPEC_COLUMNS + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"no column spec named {spec_name!r}")
-    if len(rows) > MAX_SPEC_COLUMNS:
-        raise ValueError(f"spec {spec_name!r} has more than {MAX_SPEC_COLUMNS} columns")
     return [
         ColumnSpec(
             position=int(r["position"]),

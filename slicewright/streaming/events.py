@@ -48,8 +48,10 @@ def _prior_event_ids(spark: SparkSession, target: str, batch_id: int, first_hour
     pattern = f"{target}/datehour={{{','.join(hours)}}}"
     try:
         written = spark.read.option("basePath", target).parquet(pattern)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if sinks.nothing_there(error):
+            return None
+        raise
     return written.where(F.col("batch_id") < batch_id).select("event_id")
 
 
@@ -68,7 +70,7 @@ def process_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str,
         if prior is not None:
             first = first.join(prior, "event_id", "left_anti")
         out = first.select(*C.EVENT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-        sinks.overwrite_partitions(out, target, ["datehour", "batch_id"])
+        sinks.overwrite_partitions(sinks.by_partition(out, "datehour"), target, ["datehour", "batch_id"])
     finally:
         batch.unpersist()
 

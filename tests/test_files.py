@@ -192,3 +192,31 @@ def test_incremental_hour_ingest(spark, data_root, workdir):
     for run in runs + runs[1:2]:
         E.ingest_new_hours(spark, f"{workdir}/landing", ev.schema, f"{workdir}/clean", run)
     assert_same(read_ingested(spark, f"{workdir}/clean", ev.select(*EVENT_COLUMNS).schema), odd, Q.CLEAN_EVENTS_SQL)
+
+
+def write_lines(folder, lines):
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/one.txt", "w") as f:
+        f.write("\n".join(lines))
+    return folder
+
+
+def test_space_before_a_quoted_field(spark, workdir):
+    from slicewright.sources import delimited
+
+    path = write_lines(f"{workdir}/games", ["Name,Year,Sales", 'Plain,1999,0.5', ' "Rise, ""Deluxe""",2001,1.25', '"A, b",,2'])
+    df = delimited.read_csv_inferred(spark, path)
+    assert [t for _, t in df.dtypes] == ["string", "int", "double"]
+    assert sorted(map(tuple, df.collect())) == [(' Rise, "Deluxe"', 2001, 1.25), ("A, b", None, 2.0), ("Plain", 1999, 0.5)]
+
+
+def test_corrupt_lines_show_whatever_is_selected(spark, workdir):
+    from slicewright.sources import delimited
+
+    bad = "Bo,never,10.00,1"
+    path = write_lines(f"{workdir}/staff", ["Name,Hire Date,Salary,Sick Days remaining", "Al,03/01/14,50.00,10", bad])
+    df = delimited.read_staff(spark, path)
+    assert sorted(map(tuple, df.select("Name", "corrupt_record").collect()), key=str) == [("Al", None), (None, bad)]
+    assert df.where("corrupt_record is not null").count() == 1

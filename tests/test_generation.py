@@ -298,3 +298,22 @@ def test_dictionary_paths_agree(spark, small, monkeypatch):
     base = base_rows(spark, 2000, "4")
     outs = [sorted(map(tuple, add_words(base, v, 42, "w", k=2).collect())) for v in (dense, gapped, shuffled)]
     assert outs[0] == outs[1] == outs[2]
+
+
+def test_growing_a_batched_dataset_completes_its_last_batch(spark, small, workdir):
+    spec, vocab = G.generation_inputs(spark, small)
+    target = f"{workdir}/grown"
+    G.generate_in_batches(spark, spec, vocab, target, 2500, 1000)
+    assert G.generate_in_batches(spark, spec, vocab, target, 5000, 1000) == 3
+    assert spark.read.parquet(target).count() == 5000
+    with pytest.raises(ValueError):
+        G.generate_in_batches(spark, spec, vocab, target, 5000, 900)
+    with pytest.raises(ValueError):
+        G.generate_in_batches(spark, spec, vocab, target, 100, 1000)
+
+
+def test_short_decimals_fit_their_type(spark, small):
+    source = spark.createDataFrame([], "a decimal(4,2), b decimal(3,0), c double")
+    vocab = G.generation_inputs(spark, small)[1]
+    rows = G.generate_like(spark, source, vocab, 200).collect()
+    assert len(rows) == 200 and all(1 <= r.a <= 10 and r.b <= 100 and 1 <= r.c <= 10 for r in rows)
