@@ -17,7 +17,6 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -118,6 +117,7 @@ def pack_documents(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col
 
     def tokenize_and_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(shared.value).encode_to_numpy
+        end = end_id.to_bytes(4, "little")
         partition = TaskContext.get().partitionId()
         windows, sequence, rows = OpenWindows(sequence_tokens, open_windows), partition << 36, []
 
@@ -128,12 +128,13 @@ def pack_documents(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
-                total = len(ids)
+                ids = encode(text.as_py() or "").astype("<u4", copy=False).tobytes() + end
+                total = len(ids) // 4
                 for start in range(0, total, sequence_tokens):
-                    part = ids[start:start + sequence_tokens]
-                    piece = (doc_id, start, len(part), part.tobytes() if with_ids else None, zlib.crc32(part), total)
-                    closed = [piece] if len(part) == sequence_tokens else windows.place(len(part), piece)
+                    part = ids[4 * start:4 * (start + sequence_tokens)]
+                    length = len(part) // 4
+                    piece = (doc_id, start, length, part if with_ids else None, zlib.crc32(part), total)
+                    closed = [piece] if length == sequence_tokens else windows.place(length, piece)
                     if closed:
                         rows.extend(_lay_out(closed, sequence))
                         sequence += 1
