@@ -293,6 +293,50 @@ def top_per_day(rollup: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def property_flow(df: DataFrame) -> DataFrame:
+    """Moves from one property to the next inside a session, and the sessions that
+    made them. A session's clicks are ordered by time, ties by event id."""
+    events = earliest_per_event(df, ["event_id", "event_ts", "property_id", "session_id"])
+    used = events.where(F.col("event_ts").isNotNull() & F.col("property_id").isNotNull())
+    in_order = Window.partitionBy("session_id").orderBy("event_ts", "event_id")
+    here = F.lower("property_id")
+    moves = used.select("session_id", here.alias("from_property"), F.lead(here).over(in_order).alias("to_property"))
+    return moves.where(F.col("to_property").isNotNull()).groupBy("from_property", "to_property").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("session_id").alias("sessions")
+    )
+
+
+def user_retention(df: DataFrame) -> DataFrame:
+    """Per first day of users and days since: how many of them were active.
+
+    Only the distinct days of each user are shuffled and kept, so repeated events
+    need no removal first: a copy has the user and time of its original.
+    """
+    seen = df.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    days = seen.select("user_id", F.to_date("event_ts").alias("_day")).distinct()
+    days = days.withColumn("cohort_date", F.min("_day").over(Window.partitionBy("user_id")))
+    active = days.groupBy("cohort_date", F.date_diff("_day", "cohort_date").alias("days_since")).agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    # All users of a cohort are active on its first day, and on no other day are there more.
+    everyone = F.max("users").over(Window.partitionBy("cohort_date"))
+    return active.withColumn("cohort_users", everyone).select(
+        "cohort_date", "days_since", "cohort_users", "users", (F.col("users") / F.col("cohort_users")).alias("share")
+    )
+
+
+def flat_clicks(df: DataFrame) -> DataFrame:
+    """Clicks without nested columns: the device's fields and the number of tags."""
+    device = [F.col(f"device.{f}").alias(f"device_{f}") for f in ("os", "os_version", "model", "app_version")]
+    plain = [c for c in EVENT_COLUMNS if c not in ("device", "tags")]
+    return df.select(*plain, *device, F.array_size("tags").alias("tag_count"))
+
+
+def click_tags(df: DataFrame) -> DataFrame:
+    """One row per element of each click's tag list, with its place from 0."""
+    return df.select("event_id", F.posexplode("tags").alias("pos", "tag"))
+
+
 def preview(df: DataFrame, order_cols: list[str], n: int = 20) -> DataFrame:
     """The first ``n`` rows in a stated order; the schema travels with the DataFrame."""
     return df.orderBy(*order_cols).limit(n)

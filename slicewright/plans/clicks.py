@@ -281,9 +281,48 @@ def copy_arrival_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 COPY_ARRIVAL_SPREAD_SQL = """
-SELECT floor(date_diff('second', f, l) / 3600)::BIGINT AS gap_hours, count(*)::BIGINT AS events,
+SELECT floor((epoch_us(l) - epoch_us(f)) / 3600000000)::BIGINT AS gap_hours, count(*)::BIGINT AS events,
        sum(c)::BIGINT AS copies
 FROM (SELECT event_id, count(*) AS c, min(received_ts) AS f, max(received_ts) AS l FROM webclick_events
       GROUP BY event_id HAVING count(*) > 1)
 GROUP BY 1
 """
+
+
+def property_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each property sends its visitors next, within a session."""
+    return C.property_flow(_events(spark, tables_dir))
+
+
+PROPERTY_FLOW_SQL = """
+WITH d AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_ts) AS rn FROM webclick_events
+), m AS (
+  SELECT session_id, lower(property_id) AS from_property,
+         lead(lower(property_id)) OVER (PARTITION BY session_id ORDER BY event_ts, event_id) AS to_property
+  FROM d WHERE rn = 1 AND event_ts IS NOT NULL AND property_id IS NOT NULL
+)
+SELECT from_property, to_property, count(*)::BIGINT AS moves, count(DISTINCT session_id)::BIGINT AS sessions
+FROM m WHERE to_property IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def user_retention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What share of the users first seen on a day come back on each later day."""
+    return C.user_retention(_events(spark, tables_dir))
+
+
+USER_RETENTION_SQL = """
+WITH e AS (
+  SELECT user_id, event_ts::DATE AS day FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_ts) AS rn FROM webclick_events
+  ) WHERE rn = 1 AND user_id IS NOT NULL AND event_ts IS NOT NULL
+), c AS (
+  SELECT user_id, min(day) AS cohort_date FROM e GROUP BY 1
+), n AS (
+  SELECT cohort_date, count(*) AS cohort_users FROM c GROUP BY 1
+)
+SELECT cohort_date, date_diff('day', cohort_date, day)::INTEGER AS days_since, n.cohort_users::BIGINT AS cohort_users,
+       count(DISTINCT user_id)::BIGINT AS users, (count(DISTINCT user_id) / n.cohort_users)::DOUBLE AS share
+FROM e JOIN c USING (user_id) JOIN n USING (cohort_date) GROUP BY cohort_date, day, n.cohort_users
+"""

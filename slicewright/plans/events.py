@@ -3,6 +3,8 @@ table, and merge hourly rollups into the property-day fact table."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,7 @@ from pyspark.sql import types as T
 from ..operators import clicks as C
 from ..operators import sinks
 from ..session import read_table, scratch_path
+from .clicks import CLEAN_EVENTS_SQL
 from .convert import orc_schema, read_orc
 
 # Layout of the property-day fact table.
@@ -43,6 +46,65 @@ def ingest_hourly_orc(spark: SparkSession, source: str, target: str, quarantine:
     return sinks.read_with_schema(spark, target, schema)
 
 
+def export_flat_clicks(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Turn nested ORC click files into two tables that a warehouse can load: flat
+    clicks in ``target`` and their tags in ``<target>-tags``, without partition
+    folders. The clicks are validated and freed of repeats first. Returns the flat
+    table as read back."""
+    clean = ingest_hourly_orc(spark, source, f"{target}-clean")
+    flat = C.flat_clicks(clean)
+    flat.write.mode("errorifexists").parquet(target)
+    C.click_tags(clean).write.mode("errorifexists").parquet(f"{target}-tags")
+    return sinks.read_with_schema(spark, target, flat.schema)
+
+
+FLAT_CLICKS_SQL = f"""
+SELECT event_id, datehour, event_ts, received_ts, property_id, user_id, session_id, is_logged_in, mobile_device_locale,
+       core_action, page_views, page_url, device.os AS device_os, device.os_version AS device_os_version,
+       device.model AS device_model, device.app_version AS device_app_version, len(tags)::INTEGER AS tag_count
+FROM ({CLEAN_EVENTS_SQL})
+"""
+
+
+def reconcile_ingest(events: DataFrame, clean: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per arrival hour: rows received, quarantined, kept, and left out as repeats.
+
+    A valid row counts as a repeat only if its event is in the clean table, so an
+    event that was lost leaves its hour's numbers unequal.
+    """
+    valid = C.split_valid(events.select("event_id", "datehour", "property_id", "event_ts"))[0]
+    stored = valid.join(clean.select("event_id"), "event_id", "left_semi")
+    parts = {"received": events, "quarantined": quarantined, "kept": clean, "stored": stored}
+    counts = [df.groupBy("datehour").agg(F.count(F.lit(1)).alias("n")).withColumn("part", F.lit(part))
+              for part, df in parts.items()]
+    hours = reduce(DataFrame.unionByName, counts).groupBy("datehour").agg(
+        *[F.coalesce(F.sum(F.when(F.col("part") == part, F.col("n"))), F.lit(0)).alias(part) for part in parts])
+    return hours.select("datehour", "received", "quarantined", "kept", (F.col("stored") - F.col("kept")).alias("repeats"))
+
+
+def ingest_reconcile_hourly(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest all clicks and account for every row that arrived, from the written data."""
+    events = read_table(spark, tables_dir, "webclick_events")
+    target = target or scratch_path(spark, "reconciled")
+    ingest_events(events, target, f"{target}-quarantine")
+    return reconcile_ingest(events, sinks.read_with_schema(spark, target, events.schema),
+                            sinks.read_with_schema(spark, f"{target}-quarantine", events.schema))
+
+
+INGEST_RECONCILE_SQL = """
+WITH e AS (
+  SELECT *, coalesce(regexp_full_match(property_id, '[0-9a-fA-F]{14}'), false) AND event_ts IS NOT NULL AS valid
+  FROM webclick_events
+), r AS (
+  SELECT datehour, valid, row_number() OVER (PARTITION BY event_id, valid ORDER BY received_ts) AS copy FROM e
+)
+SELECT datehour, count(*)::BIGINT AS received, count(*) FILTER (WHERE NOT valid)::BIGINT AS quarantined,
+       count(*) FILTER (WHERE valid AND copy = 1)::BIGINT AS kept,
+       count(*) FILTER (WHERE valid AND copy > 1)::BIGINT AS repeats
+FROM r GROUP BY datehour
+"""
+
+
 def _hours_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
     if sinks.existing_schema(spark, ledger) is None:
         return None

@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from ..functions.generators import hash_id
 from ..operators import sinks
-from ..session import read_table, scratch_path
-from ..sources.specs import ColumnSpec, load_spec, spec_schema
+from ..session import read_table, scratch_path, unique_name
+from ..sources.specs import ColumnSpec, load_spec, spec_from_values, spec_schema
 
 STAGED = "property_views"
 
@@ -195,6 +195,46 @@ def write_json_partitioned(spark: SparkSession, tables_dir: str, target: str | N
 STAGED_ROWS_SQL = "SELECT * FROM property_views"
 
 
+def spec_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column specs that the staged rows and the properties satisfy."""
+    specs = [spec_from_values(read_table(spark, tables_dir, name), name) for name in (STAGED, "properties")]
+    return specs[0].unionByName(specs[1])
+
+
+def staged_id_repair(spark: SparkSession, tables_dir: str, cut_length: int = 10) -> DataFrame:
+    """The staged rows with cut property ids made whole again.
+
+    An id of ``cut_length`` characters that is the start of exactly one property's
+    id, and no property's whole id, is replaced by it. The staged rows are saved as
+    a catalog table and joined by name with a view of the properties, which has one
+    row per start, so no staged row is lost or doubled.
+    """
+    staged, properties = unique_name("staged_rows"), unique_name("known_properties")
+    _staged(spark, tables_dir).write.option("path", scratch_path(spark, "staged-rows")).saveAsTable(staged)
+    read_table(spark, tables_dir, "properties").createOrReplaceTempView(properties)
+    rest = ", ".join(f"s.`{c}`" for c in spark.table(staged).columns if c != "property_id")
+    return spark.sql(f"""
+        SELECT coalesce(p.whole_id, s.property_id) AS property_id, {rest}, p.whole_id IS NOT NULL AS repaired
+        FROM {staged} s LEFT JOIN (
+          SELECT left(property_id, {int(cut_length)}) AS start, min(property_id) AS whole_id FROM {properties}
+          GROUP BY left(property_id, {int(cut_length)})
+          HAVING count(DISTINCT property_id) = 1 AND min(length(property_id)) > {int(cut_length)}
+        ) p ON s.property_id = p.start""")
+
+
+STAGED_ID_REPAIR_SQL = """
+WITH whole AS (
+  SELECT s.id, min(p.property_id) AS whole_id
+  FROM (SELECT DISTINCT property_id AS id FROM property_views WHERE length(property_id) = 10) s
+  JOIN properties p ON starts_with(p.property_id, s.id)
+  GROUP BY s.id HAVING count(DISTINCT p.property_id) = 1 AND min(p.property_id) <> s.id
+)
+SELECT coalesce(whole_id, property_id) AS property_id, property_name, sob, is_logged_in, mobile_device_locale, page_views,
+       property_family, utc_date, core_action, whole_id IS NOT NULL AS repaired
+FROM property_views LEFT JOIN whole ON property_id = id
+"""
+
+
 def hash_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dictionary word with its hashed id."""
     words = read_table(spark, tables_dir, "vocab_words")

@@ -10,12 +10,11 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 @dataclass(frozen=True)
 class ColumnSpec:
     position: int
@@ -160,6 +159,37 @@ def _type_name(dt: T.DataType) -> str:
     raise ValueError(f"no generator rule for column type {dt.simpleString()}")
 
 
+def spec_from_values(df: DataFrame, spec_name: str) -> DataFrame:
+    """A column spec, one row per column, that the rows of ``df`` satisfy.
+
+    Strings are declared as long as their longest value, at least 1 character; a
+    column is not null or unique if its values are; the first column that is both
+    is the primary key. In an empty table every column is both.
+
+    Cells are counted by column and value before anything is known of a column,
+    so a frequent value shrinks to one row per task before the shuffle.
+    """
+    declared = df.sparkSession.createDataFrame(
+        [(c.position, c.name, c.data_type, c.length, c.precision) for c in spec_from_schema(df.schema)],
+        "position int, name string, data_type string, declared int, precision int")
+    cells = df.select(F.posexplode(F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns])).alias("at", "value"))
+    values = cells.groupBy("at", "value").agg(F.count(F.lit(1)).alias("uses"))
+    found = values.groupBy((F.col("at") + 1).alias("position")).agg(
+        F.max(F.length("value")).alias("longest"), F.bool_or(F.col("value").isNull()).alias("has_null"),
+        F.max(F.when(F.col("value").isNotNull(), F.col("uses"))).alias("most_uses"))
+    is_text = F.col("data_type") == "CHARACTER VARYING"
+    spec = declared.join(found, "position", "left").select(
+        F.lit(spec_name).alias("spec_name"), "position", "name", "data_type",
+        F.when(is_text, F.greatest(F.coalesce("longest", F.lit(1)), F.lit(1))).otherwise(F.col("declared")).alias("length"),
+        "precision", (~F.coalesce("has_null", F.lit(False))).alias("not_null"),
+        (F.coalesce("most_uses", F.lit(1)) <= 1).alias("is_unique"))
+    # One row per column, so the window over all of them is small.
+    key = F.min(F.when(F.col("not_null") & F.col("is_unique"), F.col("position"))).over(Window.partitionBy("spec_name"))
+    return spec.withColumn("primary_key", F.coalesce(F.col("position") == key, F.lit(False))).select(
+        "spec_name", "position", "name", "data_type", "length", "precision", "not_null", "primary_key", "is_unique",
+        F.lit("randomize").alias("generator"))
+
+
 def spec_from_schema(schema: T.StructType) -> list[ColumnSpec]:
     """A spec shaped like an existing table's schema; types without a rule raise."""
     spec = []
