@@ -30,7 +30,7 @@ def test_flat_clicks_and_tags(spark, data_root):
 
 
 def test_flat_export_writes_both_tables(spark, data_root, workdir):
-    rows = read_table(spark, f"{data_root}/sf0.001", "webclick_events").where("datehour < '2026060104'")
+    rows = read_table(spark, f"{data_root}/sf0.001", "webclick_events").where("datehour < '20260602'")
     rows.repartition("datehour").write.partitionBy("datehour").orc(f"{workdir}/orc")
     flat = events.export_flat_clicks(spark, f"{workdir}/orc", f"{workdir}/flat")
     clean = events.C.clean_events(rows)
