@@ -232,14 +232,15 @@ def held_out(id_col: str = "doc_id"):
 
 def labelled_documents(documents: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCS) -> DataFrame:
     """Up to ``limit`` labelled documents outside the held-out third, at most a
-    third of them toxic, chosen by a hash of their id. Exact copies count once."""
+    third of them toxic, chosen by a hash of their id. Exact copies count once, under the smallest id."""
     usable = labels.where(~held_out() & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("key"), "toxic").distinct()
     order = F.xxhash64("key", F.lit(1))
     chosen = (usable.where("toxic = 1").orderBy(order, "key").limit(limit // 3)
               .unionByName(usable.where("toxic = 0").orderBy(order, "key").limit(limit - limit // 3)))
     return (documents.select(F.col("doc_id").alias("key"), "text")
             .join(F.broadcast(chosen), "key")  # at most `limit` ids
-            .withColumn("copy_of", F.md5("text")).dropDuplicates(["copy_of", "toxic"]).drop("copy_of"))
+            .groupBy(F.md5("text").alias("copy_of"), "toxic").agg(F.min("key").alias("key"), F.first("text").alias("text"))
+            .drop("copy_of"))
 
 
 def document_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
