@@ -3,8 +3,9 @@
 Texts that are equal share one node. Nodes whose dart signatures agree on a band
 meet in a bucket, where every member is compared with two pivots instead of with
 every other member, so a bucket of any size costs two comparisons a member. A
-comparison counts shared shingles exactly. Buckets whose members aren't all in
-one class yet are gone over again with new pivots until a round links nothing
+comparison counts shared shingles exactly. Two pivots cover every pair of up to
+three texts. Larger buckets that aren't all in one class after that are gone over
+again, with more pivots and others in each bucket, until a round links nothing
 new.
 """
 
@@ -84,20 +85,21 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
 
     placed = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = written(placed.join(shared, "bucket"), "buckets")
-    wanted = members.select("node").distinct().join(nodes.select("node", "same"), "node")
+    members = written(placed.join(shared, "bucket").withColumn("class", F.col("node")), "buckets")
+    classes = members.select("node", "class").distinct()
+    wanted = classes.select("node").join(nodes.select("node", "same"), "node")
     pieces = written(texts.drop("id").join(wanted, "same").dropDuplicates(["node"]).select("node", "text")
                      .mapInArrow(_piece_sets, "node long, pieces array<int>"), "shingle-sets")
 
-    classes = members.select("node", F.col("node").alias("class")).distinct()
     turn = 0
     while True:
-        links = written(_compare_with_pivots(members, classes, pieces, min_similarity, turn), "similar")
-        if links.isEmpty():
+        links = written(_compare_with_pivots(members, pieces, min_similarity, turn), "similar")
+        if turn and links.isEmpty():
             break
-        merged = connected(links)
-        classes = written(classes.join(merged.withColumnRenamed("node", "class"), "class", "left")
-                          .select("node", F.coalesce("root", "class").alias("class")), "classes")
+        merged = connected(links).withColumnRenamed("node", "class")
+        classes = written(classes.join(merged, "class", "left").select("node", F.coalesce("root", "class").alias("class")), "classes")
+        members = written(_unsettled(members.drop("class").join(classes, "node")), "buckets")
+        pieces = written(pieces.join(members.select("node").distinct(), "node", "left_semi"), "shingle-sets")
         turn += 1
 
     named = nodes.select("node", "same", "first_id").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
@@ -106,16 +108,21 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
             .join(named.join(names, "class").select("same", "class_id"), "same").select("doc_id", "class_id"))
 
 
-def _compare_with_pivots(members: DataFrame, classes: DataFrame, pieces: DataFrame, min_similarity: float, turn: int) -> DataFrame:
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` in buckets of several classes in which two pivots left pairs uncompared."""
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    return members.join(buckets.where("n > 3 and low < high").select("bucket"), "bucket", "left_semi")
+
+
+def _compare_with_pivots(members: DataFrame, pieces: DataFrame, min_similarity: float, turn: int) -> DataFrame:
     """Links (``a``, ``b``) between classes of which a bucket holds similar texts."""
-    known = members.join(classes, "node")
-    order = F.xxhash64("node", F.lit(turn))
+    # At first the same texts are pivots in all buckets that they share, which saves comparisons.
+    orders = [F.xxhash64("node", "bucket", F.lit(turn), F.lit(i)) for i in range(4)] if turn else [F.xxhash64("node")]
     one = F.struct("node", "class", "size")
-    pivots = (known.groupBy("bucket").agg(F.min_by(one, order).alias("p"), F.max_by(one, order).alias("q"),
-                                          (F.min("class") < F.max("class")).alias("mixed"))
-              .where("mixed").select("bucket", F.explode(F.array("p", "q")).alias("pivot")))
+    pivots = (members.groupBy("bucket").agg(F.array(*(end(one, order) for order in orders for end in (F.min_by, F.max_by))).alias("pivots"))
+              .select("bucket", F.explode(F.array_distinct("pivots")).alias("pivot")))
     alike = F.least("size", "pivot.size") >= min_similarity * F.greatest("size", "pivot.size")
-    pairs = (known.join(pivots, "bucket").where((F.col("class") != F.col("pivot.class")) & alike)
+    pairs = (members.join(pivots, "bucket").where((F.col("class") != F.col("pivot.class")) & alike)
              .select("node", "class", F.col("pivot.node").alias("other"), F.col("pivot.class").alias("other_class")).distinct())
     common = F.size(F.array_intersect("pieces", "other_pieces"))
     return (pairs.join(pieces, "node")
