@@ -131,6 +131,23 @@ def test_near_duplicates(docs, texts, empty):
     assert kept.columns == docs.columns and kept.count() == len(set(brute_classes(texts))) + 1
 
 
+def test_near_duplicates_in_a_large_mixed_group(spark):
+    """Invented variants of one text, some just alike enough and some just not."""
+    rng = random.Random(8)
+    base = [f"word{i}" for i in range(120)]
+    variants = []
+    for n in range(60):
+        changed = list(base)
+        for at in rng.sample(range(120), 2 if n % 6 else 1):
+            changed[at] = f"new{n}"
+        variants.append(" ".join(changed))
+    rows = spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    expected = brute_classes(variants)
+    assert 1 < len(set(expected)) < 60
+    assert [got[i] for i in range(60)] == expected
+
+
 def test_mix(spark, docs, texts, empty):
     for table in (docs, docs.unionByName(docs)):
         mixed = mixing.mix_sources(table, block_words=8, shard_docs=10).collect()
