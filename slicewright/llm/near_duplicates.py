@@ -1,12 +1,12 @@
 """Classes of near-duplicate documents.
 
 Texts that are equal share one node. Nodes whose dart signatures agree on a band
-meet in a bucket, where every member is compared with two pivots instead of with
-every other member, so a bucket of any size costs two comparisons a member. A
-comparison counts shared shingles exactly. Two pivots cover every pair of up to
-three texts. Larger buckets that aren't all in one class after that are gone over
-again, with more pivots and others in each bucket, until a round links nothing
-new.
+meet in a bucket, where every member is first compared with two pivots, which
+settles buckets of up to three texts and puts most near copies into one class at
+little cost. The texts of larger buckets that still hold several classes are then
+compared exactly: similar texts must share one of their rarest shingles, so each
+pair that does is looked at, and no other pair can be similar. A comparison counts
+shared shingles exactly.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from .darts import band_hashes, chunks, signatures, weighted_shingles
 from .tables import ROW, numbered, written
 
 MIN_SIMILARITY = 0.8
+PIVOT_TURNS = 2  # the second one, with other pivots, leaves fewer classes to compare exactly
 
 
 def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,16 +92,13 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
     pieces = written(texts.drop("id").join(wanted, "same").dropDuplicates(["node"]).select("node", "text")
                      .mapInArrow(_piece_sets, "node long, pieces array<int>"), "shingle-sets")
 
-    turn = 0
-    while True:
-        links = written(_compare_with_pivots(members, pieces, min_similarity, turn), "similar")
-        if turn and links.isEmpty():
-            break
-        merged = connected(links).withColumnRenamed("node", "class")
+    for turn in range(PIVOT_TURNS + 1):
+        pairs = _pivot_pairs(members, min_similarity, turn) if turn < PIVOT_TURNS else _rare_piece_pairs(members, pieces, min_similarity)
+        merged = connected(written(_links(pairs, pieces, min_similarity), "similar")).withColumnRenamed("node", "class")
         classes = written(classes.join(merged, "class", "left").select("node", F.coalesce("root", "class").alias("class")), "classes")
-        members = written(_unsettled(members.drop("class").join(classes, "node")), "buckets")
-        pieces = written(pieces.join(members.select("node").distinct(), "node", "left_semi"), "shingle-sets")
-        turn += 1
+        if turn < PIVOT_TURNS:
+            members = written(_unsettled(members.drop("class").join(classes, "node")), "buckets")
+            pieces = written(pieces.join(members.select("node").distinct(), "node", "left_semi"), "shingle-sets")
 
     named = nodes.select("node", "same", "first_id").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     names = named.groupBy("class").agg(F.min("first_id").alias("class_id"))
@@ -114,16 +112,45 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return members.join(buckets.where("n > 3 and low < high").select("bucket"), "bucket", "left_semi")
 
 
-def _compare_with_pivots(members: DataFrame, pieces: DataFrame, min_similarity: float, turn: int) -> DataFrame:
-    """Links (``a``, ``b``) between classes of which a bucket holds similar texts."""
-    # At first the same texts are pivots in all buckets that they share, which saves comparisons.
-    orders = [F.xxhash64("node", "bucket", F.lit(turn), F.lit(i)) for i in range(4)] if turn else [F.xxhash64("node")]
-    one = F.struct("node", "class", "size")
-    pivots = (members.groupBy("bucket").agg(F.array(*(end(one, order) for order in orders for end in (F.min_by, F.max_by))).alias("pivots"))
+def _pivot_pairs(members: DataFrame, min_similarity: float, turn: int) -> DataFrame:
+    """Every member of a bucket with the bucket's two pivots, if their classes differ."""
+    # The same texts are pivots in all buckets that they share, which saves comparisons.
+    order, one = F.xxhash64("node", F.lit(turn)), F.struct("node", "class", "size")
+    pivots = (members.groupBy("bucket").agg(F.array(F.min_by(one, order), F.max_by(one, order)).alias("pivots"))
               .select("bucket", F.explode(F.array_distinct("pivots")).alias("pivot")))
     alike = F.least("size", "pivot.size") >= min_similarity * F.greatest("size", "pivot.size")
-    pairs = (members.join(pivots, "bucket").where((F.col("class") != F.col("pivot.class")) & alike)
-             .select("node", "class", F.col("pivot.node").alias("other"), F.col("pivot.class").alias("other_class")).distinct())
+    return (members.join(pivots, "bucket").where((F.col("class") != F.col("pivot.class")) & alike)
+            .select("node", "class", F.col("pivot.node").alias("other"), F.col("pivot.class").alias("other_class")).distinct())
+
+
+def _rare_piece_pairs(members: DataFrame, pieces: DataFrame, min_similarity: float) -> DataFrame:
+    """All pairs of different classes among ``members`` that can be similar.
+
+    With every text's pieces in one order, the rarest first, the first piece that
+    two texts share has all others they share behind it. So it stands early
+    enough in both to leave room for as many as similar texts of their sizes
+    share. What a large family has in common stands last and pairs nobody.
+    """
+    uses = pieces.select("node", F.explode("pieces").alias("piece"))
+    shared = uses.groupBy("piece").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    ordered = uses.join(shared, "piece").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "piece"))).alias("shared"))
+    # "room" counts a piece and those behind it; pieces that no other text has stand before all of these.
+    rare = (members.select("node", "class", "size").distinct().join(ordered, "node")
+            .select("node", "class", "size", F.size("shared").alias("n"), F.posexplode("shared").alias("at", "one"))
+            .select("node", "class", "size", (F.col("n") - F.col("at")).alias("room"), "one.piece"))
+    slack = 1e-6  # for rounding
+    rare = written(rare.where(F.col("room") >= min_similarity * F.col("size") - slack), "rare-shingles")
+    share = min_similarity / (1 + min_similarity)
+    shorter = rare.where(F.col("room") >= 2 * share * F.col("size") - slack).select(
+        "piece", *(F.col(c).alias(f"other_{c}") for c in ("node", "class", "size", "room")))
+    once = (F.col("other_size") < F.col("size")) | ((F.col("other_size") == F.col("size")) & (F.col("other_node") < F.col("node")))
+    enough = F.least("room", "other_room") >= share * (F.col("size") + F.col("other_size")) - slack
+    return (rare.join(shorter, "piece").where((F.col("class") != F.col("other_class")) & once & enough)
+            .select("node", "class", F.col("other_node").alias("other"), "other_class").distinct())
+
+
+def _links(pairs: DataFrame, pieces: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) between the classes of which ``pairs`` has similar texts."""
     common = F.size(F.array_intersect("pieces", "other_pieces"))
     return (pairs.join(pieces, "node")
             .join(pieces.select(F.col("node").alias("other"), F.col("pieces").alias("other_pieces")), "other")

@@ -148,6 +148,17 @@ def test_near_duplicates_in_a_large_mixed_group(spark):
     assert [got[i] for i in range(60)] == expected
 
 
+def test_similar_pairs_in_a_large_family_of_less_similar_texts(spark):
+    """Invented pages on one template: 0.75 alike, but for pairs that share a little more and are 0.81 alike."""
+    template = " ".join(f"word{i}" for i in range(124))
+    pages = []
+    for n in range(2000):
+        pair = n // 2 if n < 400 else n
+        pages.append((n, " ".join([template, *(f"both{pair}x{i}" for i in range(5)), *(f"own{n}x{i}" for i in range(15))])))
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {n: n - n % 2 if n < 400 else n for n in range(2000)}
+
+
 def test_mix(spark, docs, texts, empty):
     for table in (docs, docs.unionByName(docs)):
         mixed = mixing.mix_sources(table, block_words=8, shard_docs=10).collect()
