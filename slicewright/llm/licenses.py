@@ -1,6 +1,7 @@
 """Find the licences that texts state, sentence by sentence.
 
-Sentences are normalised and looked up among known licence sentences. The
+Texts are normalised, with marks where sentences and their parts may begin and
+end, and known licence sentences are looked up between marks. The
 identifiers of those found, in the order of the text, are matched against rules,
 the most specific first; a rule takes the sentences it matches, so that a licence
 text isn't reported again under a rule that needs only part of it.
@@ -10,12 +11,14 @@ Everything is column expressions on one row, without any shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
 
-# Identifier and sentence, in the normal form that normal_sentence() gives.
+# Identifier and sentence, in the normal form that marked_text() gives, without marks.
 SENTENCES = {
     "apache-2.0-ref": ["licensed under the apache license version 2.0",
                        "licensed under the apache license version 2.0 the license",
@@ -44,10 +47,20 @@ SENTENCES = {
     "bsd-binary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"],
     "bsd-endorse": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
     "mpl-2.0-ref": ["this source code form is subject to the terms of the mozilla public license v 2.0"],
+    "mpl-2.0-title": ["mozilla public license version 2.0"],
+    "apache-2.0-title": ["apache license version 2.0 january 2004", "apache license version 2.0 january 2004 http www.apache.org/licenses"],
+    "gpl-2-title": ["gnu general public license version 2 june 1991"],
+    "gpl-3-title": ["gnu general public license version 3 29 june 2007"],
+    "lgpl-2.1-title": ["gnu lesser general public license version 2.1 february 1999"],
+    "lgpl-3-title": ["gnu lesser general public license version 3 29 june 2007"],
+    "fsf-verbatim": ["everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed"],
     "unlicense": ["this is free and unencumbered software released into the public domain"],
 }
 # Licence and the identifiers that state it, in order. Earlier rules go first.
 RULES = [
+    # Whole texts of the GPL end with the notice to put into programs, which says no more about the licence.
+    ("GPL-3.0-only", ["gpl-3-title", "fsf-verbatim", "gpl-free", "gpl-no-warranty", "gpl-see"]),
+    ("GPL-2.0-only", ["gpl-2-title", "fsf-verbatim", "gpl-2-free", "gpl-no-warranty", "gpl-see"]),
     ("MIT", ["mit-grant", "mit-notice", "as-is", "no-liability"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
@@ -64,19 +77,37 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4.0-ref"]),
     ("CC-BY-4.0", ["cc-by-4.0-ref"]),
     ("MPL-2.0", ["mpl-2.0-ref"]),
+    ("MPL-2.0", ["mpl-2.0-title"]),
+    ("Apache-2.0", ["apache-2.0-title"]),
+    ("GPL-3.0-only", ["gpl-3-title"]),
+    ("GPL-2.0-only", ["gpl-2-title"]),
+    ("LGPL-3.0-only", ["lgpl-3-title"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-title"]),
     ("Unlicense", ["unlicense"]),
 ]
-# Every known sentence has one of these, so other texts and sentences are passed over.
+# Every known sentence has one of these, so other texts are passed over.
 _HINT = r"(?i)licen[sc]e|permission|copyright|redistribut|warrant|free software|unencumbered"
-# A sentence ends at a blank line, or at a mark with white space after it; single line breaks are wrapping
-# unless the next line begins with a capital or a sign.
-_BOUNDARY = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=\s*[\p{Lu}*#/-])"
+# A sentence ends at a blank line, or at a mark with white space after it, but for the one in "v. 2.0".
+_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n\s*\n"
+# Here a sentence may begin or end, or just go on: after a colon or semicolon, and at a line that begins with a capital or a sign.
+_PART = r"(?<=[:;])\s+|\n(?=\s*[\p{Lu}*#/-])"
+
+
+def marked_text(text: Column) -> Column:
+    """Lower case, with single spaces for everything but letters, digits and the signs inside words and versions.
+
+    Sentences end with the character 1, parts of sentences with the character 2.
+    """
+    marked = F.regexp_replace(F.regexp_replace(text, _END, " \x01 "), _PART, " \x02 ")
+    plain = F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}./\x01\x02-]+", " ")
+    plain = F.regexp_replace(plain, r"(?<![\p{L}\p{N}])[./-]+|[./-]+(?![\p{L}\p{N}])", "")
+    return F.regexp_replace(F.concat(F.lit("\x01 "), plain, F.lit(" \x01")), " +", " ")
 
 
-def normal_sentence(sentence: Column) -> Column:
-    """Lower case, with single spaces for everything but letters, digits and the signs inside words and versions."""
-    plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}./-]+", " ")
-    return F.trim(F.regexp_replace(plain, r"(?<![\p{L}\p{N}])[./-]+|[./-]+(?![\p{L}\p{N}])", ""))
+def _known_sentences() -> str:
+    """A pattern for all known sentences, the longest first, each from mark to mark and whole or in parts."""
+    forms = sorted((form for forms in SENTENCES.values() for form in forms), key=len, reverse=True)
+    return r"(?<=[\x01\x02] )(" + "|".join(r"[ \x02]+".join(map(re.escape, form.split())) for form in forms) + r")(?= [\x01\x02])"
 
 
 def find_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -89,8 +120,8 @@ def find_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
-    likely = F.filter(F.split(text, _BOUNDARY), lambda s: s.rlike(_HINT))
-    names = F.array_compact(F.transform(likely, lambda s: F.try_element_at(known, normal_sentence(s))))
+    sentences = F.regexp_extract_all(marked_text(text), F.lit(_known_sentences()), F.lit(1))
+    names = F.transform(sentences, lambda s: F.element_at(known, F.regexp_replace(s, r"[ \x02]+", " ")))
     none = F.array().cast("array<string>")
     found = df.select(F.col(id_col).alias("doc_id"), F.when(text.rlike(_HINT), names).otherwise(none).alias("sentences"))
 

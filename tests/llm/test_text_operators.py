@@ -240,6 +240,59 @@ def test_licenses(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+GPL_NOTICE = """    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+MPL_NOTICE = """  This Source Code Form is subject to the terms of the Mozilla Public
+  License, v. 2.0. If a copy of the MPL was not distributed with this
+  file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+GPL_HEAD = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+
+"""
+
+
+def test_licenses_in_their_usual_wording(spark):
+    gpl_2, gpl_3 = GPL_NOTICE.format(";", ";", 2), GPL_NOTICE.format(":", ",", 3)
+    texts = {gpl_2: "GPL-2.0-or-later", gpl_3: "GPL-3.0-or-later", MPL_NOTICE: "MPL-2.0", MIT_TEXT: "MIT",
+             GPL_HEAD + gpl_3: "GPL-3.0-only", GPL_HEAD.replace("GENERAL", "LESSER GENERAL"): "LGPL-3.0-only",
+             "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions": "MPL-2.0"}
+    texts |= {" ".join(t.split()): name for t, name in texts.items() if t in (gpl_2, gpl_3, MPL_NOTICE, MIT_TEXT)}
+    texts |= {"/*\n" + "".join(f" * {line}\n" for line in t.splitlines()) + " */": name for t, name in texts.items() if t in (gpl_2, MPL_NOTICE)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in licenses.find_licenses(rows).collect()} == {i: [name] for i, name in enumerate(texts.values())}
+
+
 def test_loss_differences(spark, empty):
     rng = random.Random(6)
     rows = [(i, " ".join(words(rng, 40, "abc" if i % 2 else "xyz")), i % 2 == 1 and i < 40) for i in range(80)] + [(100, None, None), (101, "", False)]
