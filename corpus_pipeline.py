@@ -31,7 +31,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, packing.read_ranks())
+    return packing.pack_documents(docs, packing.read_ranks(), packing.read_added_tokens())
 
 
 STAGES = [

@@ -12,6 +12,7 @@ once more, largest first, so that only a few windows stay partly filled.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -28,6 +29,7 @@ SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 256
 END_ID = 0
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 # Partitions whose open windows one merging task packs again.
 PARTITIONS_PER_MERGE = 32
 # The split rule that belongs to the byte-level vocabulary.
@@ -41,15 +43,16 @@ _STAGED_SCHEMA = PIECE_SCHEMA + ", open boolean, merge_group long"
 _ENCODERS: dict = {}
 
 
-def load_encoder(ranks: bytes):
-    """A byte-level BPE encoder from the bytes of a rank file; one per process."""
+def load_encoder(ranks: bytes, added_tokens: dict[str, int]):
+    """A byte-level BPE encoder from the bytes of a rank file and the tokens
+    added to its vocabulary, which stand for themselves in texts; one per process."""
     import tiktoken
 
-    key = hash(ranks)
+    key = hash((ranks, *sorted(added_tokens.items())))
     if key not in _ENCODERS:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         _ENCODERS[key] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
-                                           special_tokens={})
+                                           special_tokens=added_tokens)
     return _ENCODERS[key]
 
 
@@ -98,7 +101,7 @@ def _arrow(rows: list[tuple]) -> list[pa.Array]:
     return [pa.array(v, t) for v, t in zip(values, _PIECE_TYPES.values())]
 
 
-def pack_documents(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
+def pack_documents(df: DataFrame, ranks: bytes, added_tokens: dict[str, int], id_col: str = "doc_id", text_col: str = "text",
                    sequence_tokens: int = SEQUENCE_TOKENS, open_windows: int = OPEN_WINDOWS,
                    end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
     """One row per piece of a document, with the sequence and offset it takes.
@@ -116,7 +119,7 @@ def pack_documents(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col
     shared = spark.sparkContext.broadcast(ranks)  # the vocabulary file: under a megabyte, whatever the data
 
     def tokenize_and_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(shared.value).encode_to_numpy
+        encode = load_encoder(shared.value, added_tokens).encode_to_numpy
         end = end_id.to_bytes(4, "little")
         partition = TaskContext.get().partitionId()
         windows, sequence, rows = OpenWindows(sequence_tokens, open_windows), partition << 36, []
@@ -128,7 +131,7 @@ def pack_documents(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "").astype("<u4", copy=False).tobytes() + end
+                ids = encode(text.as_py() or "", allowed_special="all").astype("<u4", copy=False).tobytes() + end
                 total = len(ids) // 4
                 for start in range(0, total, sequence_tokens):
                     part = ids[4 * start:4 * (start + sequence_tokens)]
@@ -175,6 +178,12 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
         return f.read()
 
 
+def read_added_tokens(tokenizer_dir: str | None = None) -> dict[str, int]:
+    """The tokens that the tokenizer's file in the same folder adds to the vocabulary, with their ids."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+        return {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document goes, with the checksum of its ids."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), read_ranks(), with_ids=False).drop("ids")
+    return pack_documents(read_table(spark, tables_dir, "documents"), read_ranks(), read_added_tokens(), with_ids=False).drop("ids")

@@ -49,7 +49,7 @@ def test_packing_keeps_every_token_once(docs, texts, empty):
     import os
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = packing.pack_documents(docs, packing.read_ranks(), sequence_tokens=64, open_windows=3).collect()
+    pieces = packing.pack_documents(docs, packing.read_ranks(), packing.read_added_tokens(), sequence_tokens=64, open_windows=3).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
@@ -64,7 +64,13 @@ def test_packing_keeps_every_token_once(docs, texts, empty):
         own.sort(key=lambda p: p.offset)
         assert [p.offset for p in own] == [sum(q.length for q in own[:k]) for k in range(len(own))]
         assert sum(p.length for p in own) <= 64
-    assert packing.pack_documents(empty, packing.read_ranks()).count() == 0
+    assert packing.pack_documents(empty, packing.read_ranks(), packing.read_added_tokens()).count() == 0
+
+
+def test_packing_keeps_added_tokens_whole(spark):
+    rows = spark.createDataFrame([(1, "<|endoftext|>")], "doc_id long, text string")
+    piece = packing.pack_documents(rows, packing.read_ranks(), packing.read_added_tokens()).first()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [50256, packing.END_ID]
 
 
 def test_open_windows_fill_the_fullest_that_has_room():
