@@ -103,12 +103,11 @@ def _arrow(rows: list[tuple]) -> list[pa.Array]:
 
 def pack_documents(df: DataFrame, ranks: bytes, added_tokens: dict[str, int], id_col: str = "doc_id", text_col: str = "text",
                    sequence_tokens: int = SEQUENCE_TOKENS, open_windows: int = OPEN_WINDOWS,
-                   end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
+                   end_id: int = END_ID) -> DataFrame:
     """One row per piece of a document, with the sequence and offset it takes.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
-    integers, and ``ids_crc32`` their CRC-32; without ``with_ids`` a plan of the
-    sequences is made that leaves ``ids`` null and so moves no tokens. The pieces of a sequence fill it from offset 0 without gaps and
+    integers, and ``ids_crc32`` their CRC-32. The pieces of a sequence fill it from offset 0 without gaps and
     add up to at most ``sequence_tokens``. Every token of every document, the
     end token included, is in exactly one piece. A null or empty text is its
     end token alone; a null id stays null; repeated rows are packed as often as
@@ -136,7 +135,7 @@ def pack_documents(df: DataFrame, ranks: bytes, added_tokens: dict[str, int], id
                 for start in range(0, total, sequence_tokens):
                     part = ids[4 * start:4 * (start + sequence_tokens)]
                     length = len(part) // 4
-                    piece = (doc_id, start, length, part if with_ids else None, zlib.crc32(part), total)
+                    piece = (doc_id, start, length, part, zlib.crc32(part), total)
                     closed = [piece] if length == sequence_tokens else windows.place(length, piece)
                     if closed:
                         rows.extend(_lay_out(closed, sequence))
@@ -185,5 +184,6 @@ def read_added_tokens(tokenizer_dir: str | None = None) -> dict[str, int]:
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every piece of every document goes, with the checksum of its ids."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), read_ranks(), read_added_tokens(), with_ids=False).drop("ids")
+    """Where every piece of every document goes, with the checksum of its ids as packed."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), read_ranks(), read_added_tokens())
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
