@@ -29,7 +29,7 @@ from .tables import written
 ARCHIVE_BYTES = 64_000_000
 DATE = "2026-01-01T00:00:00Z"
 _STEP = 1 << 20
-_MAX_HEADER = 1 << 16
+_HEADER_STEP = 1 << 16
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = b"WARC/1."
 _ID = "urn:page:"
@@ -151,7 +151,7 @@ class ArchiveReader:
                 raise ValueError("content length doesn't match")
             return self._checked(Record(at, length, headers, data[start:end]))
         if head == _VERSION:
-            headers, start = self._headers(self._read(at, _MAX_HEADER))
+            headers, start = self._headers(self._head(at))
             size = int(headers["content-length"])
             if size < 0 or at + start + size > self._size:
                 raise ValueError("record is cut off")
@@ -161,6 +161,13 @@ class ArchiveReader:
             return self._checked(Record(at, length + 4, headers, self._read(at + start, size)))
         raise ValueError("neither a gzip member nor a version line")
 
+    def _head(self, at: int) -> bytes:
+        """The bytes from ``at`` on, as many as hold the header's end."""
+        length = _HEADER_STEP
+        while b"\r\n\r\n" not in (data := self._read(at, length)) and len(data) == length:
+            length *= 2
+        return data
+
     def _member(self, at: int) -> tuple[bytes, int]:
         """The content and length of the gzip member at ``at``; zlib checks its CRC."""
         unpack, parts, end = zlib.decompressobj(31), [], at
@@ -174,7 +181,7 @@ class ArchiveReader:
 
     @staticmethod
     def _headers(data: bytes) -> tuple[dict[str, str], int]:
-        end = data.find(b"\r\n\r\n", 0, _MAX_HEADER)
+        end = data.find(b"\r\n\r\n")
         if not data.startswith(_VERSION) or end < 0:
             raise ValueError("no WARC header")
         pairs = (line.split(":", 1) for line in data[:end].decode("utf-8", "replace").split("\r\n")[1:] if ":" in line)

@@ -44,6 +44,15 @@ def test_plain_archives():
     assert [warc._payload(r) for r in found if r.gap is None] == PAYLOADS[1:] and found[0].gap
 
 
+def test_long_headers():
+    import gzip
+
+    uri = "http://a.example/" + "x" * 200_000
+    record = warc.record_bytes("urn:page:1", uri, b"page")
+    for data in (record + record, gzip.compress(record) + gzip.compress(record)):
+        assert [(r.gap, r.headers.get("warc-target-uri"), warc._payload(r)) for r in warc.ArchiveReader(Bytes(data))] == [(None, uri, b"page")] * 2
+
+
 def test_pages_round_trip(spark, workdir):
     pages = spark.createDataFrame([(3, "u", "same"), (1, "u", "same"), (2, None, None), (5, "u\r\nX: y", ""), (7, "u", "é")],
                                   "page_id long, url string, html string")
