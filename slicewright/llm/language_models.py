@@ -22,7 +22,6 @@ from ..session import read_table
 from .tables import written
 
 ORDER = 4
-MAX_TARGET_DOCS = 20_000  # labelled documents that stand for the target
 MIN_CHARACTER_USES = 5
 SMOOTHING = 5.0  # weight of the single character's share against the counts after its context
 BLOCK_DOCS = 500
@@ -137,10 +136,13 @@ def _differences(counted: DataFrame) -> DataFrame:
             .select("gram", (gain if totals.aimed else F.lit(0.0)).alias("gain")))
 
 
+def marked_targets(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` with ``is_target``, true for all that ``labels`` call good and null for others."""
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    return documents.join(good, "doc_id", "left")
+
+
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's likeness to those labelled as good ones."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    good = (read_table(spark, tables_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TARGET_DOCS).withColumn("is_target", F.lit(True)))
-    marked = documents.join(F.broadcast(good), "doc_id", "left")  # at most MAX_TARGET_DOCS ids
+    marked = marked_targets(read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "labels"))
     return loss_differences(marked, vocabulary(marked.where("is_target")))

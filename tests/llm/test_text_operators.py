@@ -310,6 +310,13 @@ def test_loss_differences(spark, empty):
     assert language_models.loss_differences(none, language_models.vocabulary(none)).count() == 0
 
 
+def test_all_good_documents_are_targets(spark):
+    documents = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    labels = documents.select("doc_id", (F.col("doc_id") < 25_000).cast("int").alias("quality"))
+    marked = language_models.marked_targets(documents, labels.unionByName(labels))
+    assert marked.count() == 30_000 and marked.where("is_target").count() == 25_000
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(7)
     rows = [(i, rng.integers(-2, 3, 6).tolist()) for i in range(300)] + [(1000, [0] * 6)]
