@@ -8,9 +8,12 @@ border phrase proves frequent, longer phrases around it have not been counted
 yet, and another pass counts just those. Phrases have at most four words, so
 this closes after three such passes at the latest.
 
-The proposals are passed to the tasks as a bit field of fixed size. A phrase that
-shares a bit with another is counted without need, but none is missed, and all
-counts are exact.
+These passes count 64-bit hashes, which are much smaller than phrases. Two phrases
+with one hash only make it look more frequent, so what stays below the limit is
+surely rare, and a last pass counts the few others by their text. Between passes
+the frequent hashes are kept as a bit field of fixed size. A phrase that shares a
+bit with another is counted without need, but none is missed, and all results
+are exact.
 """
 
 from __future__ import annotations
@@ -43,19 +46,10 @@ _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcde
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _word_hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words.cast(pa.large_binary()).to_pylist()), np.uint64, len(words))
-
-
-def _places(hashes: np.ndarray, lang: np.ndarray) -> np.ndarray:
-    """The bit of each phrase in the field."""
-    return ((hashes ^ lang) * _SPREAD) >> np.uint64(64 - FIELD_BITS)
-
-
-def _marked(field: np.ndarray | None, hashes: np.ndarray, lang: np.uint64) -> np.ndarray:
+def _marked(field: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
     if field is None:
-        return np.ones(len(hashes), bool)
-    at = _places(hashes, lang)
+        return np.ones(len(keys), bool)
+    at = keys >> np.uint64(64 - FIELD_BITS)
     return (field[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
 
 
@@ -92,75 +86,85 @@ def _distinct(ids: np.ndarray, at: np.ndarray, n: int, n_ids: int) -> tuple[np.n
     return where, np.bincount(key, minlength=len(different))
 
 
-def _block_counts(lang: str, block: bytes, field: np.ndarray | None, earlier: np.ndarray | None) -> Iterator[pa.Table]:
-    """Counts of the phrases whose two parts are marked in ``field`` and were not both in ``earlier``."""
-    tokens = pc.split_pattern(pa.array([block.replace(b"\n", b" \n ")], pa.large_binary()).cast(pa.large_string()), " ")
-    tokens = tokens.flatten().dictionary_encode()
-    words, ids = tokens.dictionary, tokens.indices.to_numpy()
-    ids = ids[ids != words.index("").as_py()]
-    inside = ids != words.index("\n").as_py()
-    total = int(inside.sum())
-    if earlier is None:
-        yield pa.table({"phrase": [""], "words": pa.array([0], pa.int32()), "f": [total]})
-    if not total:
-        return
-    each, own = _word_hashes(words)[ids], np.uint64(xxhash.xxh3_64_intdigest(lang))
-    hashes, may, counted = each, inside, inside if earlier is not None else np.zeros(len(ids), bool)
-    for n in range(1, MAX_WORDS + 1):
-        if n > 1:
-            may, counted = (part & _marked(marks, hashes, own) for part, marks in ((may, field), (counted, earlier)))
-            may, counted = may[:-1] & may[1:], counted[:-1] & counted[1:]
-            hashes = hashes[:-1] * _SPREAD + each[n - 1:]
-        at = np.flatnonzero(may & ~counted)
-        if len(at):
-            where, counts = _distinct(ids, at, n, len(words))
-            parts = [words.take(pa.array(ids[where + k])) for k in range(n)]
-            phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if n > 1 else parts[0]
-            yield pa.table({"phrase": phrases.cast(pa.string()), "words": pa.array(np.full(len(where), n, np.int32)), "f": counts})
-
-
-def _counts(docs: DataFrame, field: np.ndarray | None = None, earlier: np.ndarray | None = None) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and ``f`` over all ``docs``; the empty phrase has the number of all words."""
+class _Phrases:
+    """The words of a block of text and the phrases they form."""
+
+    def __init__(self, lang: str, block: bytes) -> None:
+        tokens = pc.split_pattern(pa.array([block.replace(b"\n", b" \n ")], pa.large_binary()).cast(pa.large_string()), " ")
+        tokens = tokens.flatten().dictionary_encode()
+        self.words, ids = tokens.dictionary, tokens.indices.to_numpy()
+        self.ids = ids[ids != self.words.index("").as_py()]
+        self.inside = self.ids != self.words.index("\n").as_py()
+        self.lang = np.uint64(xxhash.xxh3_64_intdigest(lang))
+
+    def keys(self) -> Iterator[tuple[int, np.ndarray]]:
+        """For each length, a hash of the phrase from each place on; its last two bits give the length."""
+        spellings = self.words.cast(pa.large_binary()).to_pylist()
+        each = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
+        sums = each
+        for n in range(1, MAX_WORDS + 1):
+            if n > 1:
+                sums = sums[:-1] * _SPREAD + each[n - 1:]
+            yield n, ((sums ^ self.lang) * _SPREAD) & ~np.uint64(3) | np.uint64(n - 1)
+
+    def texts(self, at: np.ndarray, n: int) -> tuple[pa.Array, np.ndarray]:
+        """The different ``n``-word phrases that start at the given places, and how often each does."""
+        where, counts = _distinct(self.ids, at, n, len(self.words))
+        parts = [self.words.take(pa.array(self.ids[where + k])) for k in range(n)]
+        return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string()), counts
+
+
+def _hash_counts(docs: DataFrame, field: np.ndarray | None = None, earlier: np.ndarray | None = None) -> DataFrame:
+    """``key`` and ``f`` of the phrases whose two parts are marked in ``field`` and were not both in ``earlier``."""
     fields = docs.sparkSession.sparkContext.broadcast((field, earlier))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        field, earlier = fields.value
         for lang, block in _blocks(batches):
-            for table in _block_counts(lang, block, *fields.value):
-                table = table.add_column(0, "lang", pa.array([lang]).take(pa.array(np.zeros(len(table), np.int64))))
+            phrases = _Phrases(lang, block)
+            may, counted = phrases.inside, phrases.inside & (earlier is not None)
+            for n, keys in phrases.keys():
+                if n > 1:
+                    may, counted = may[:-1] & may[1:], counted[:-1] & counted[1:]
+                places, different = pd.factorize(keys[may & ~counted])
+                table = pa.table({"key": different.view(np.int64), "f": np.bincount(places, minlength=len(different))})
                 yield from table.to_batches(max_chunksize=ROWS_PER_BATCH)
+                may, counted = may & _marked(field, keys), counted & _marked(earlier, keys)
 
-    counts = docs.mapInArrow(count, "lang string, phrase string, words int, f long")
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
+    return docs.mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
 
 
-def _field(phrases: DataFrame) -> np.ndarray:
-    """A bit field of ``2 ** FIELD_BITS`` bits that marks the given phrases."""
-
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                lists = pc.split_pattern(batch.column("phrase"), " ")
-                words = lists.flatten().dictionary_encode()
-                each = _word_hashes(words.dictionary)[words.indices.to_numpy()]
-                langs = batch.column("lang").dictionary_encode()
-                first, length = lists.offsets.to_numpy()[:-1], np.diff(lists.offsets.to_numpy())
-                first = first - first[0]
-                hashes = each[first]
-                for k in range(1, length.max()):
-                    longer = length > k
-                    hashes[longer] = hashes[longer] * _SPREAD + each[first[longer] + k]
-                at = _places(hashes, _word_hashes(langs.dictionary)[langs.indices.to_numpy()])
-                bits = (np.uint64(1) << (at & np.uint64(63))).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(bits)], names=["at", "bits"])
-
-    # At most 2 ** (FIELD_BITS - 6) rows, however many phrases there are.
-    marks = (phrases.where(F.col("words").between(1, MAX_WORDS - 1)).mapInArrow(place, "at long, bits long")
-             .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow())
+def _field(keys: DataFrame) -> np.ndarray:
+    """A bit field of ``2 ** FIELD_BITS`` bits that marks the given hashes."""
+    keys = keys.select(F.shiftrightunsigned("key", 64 - FIELD_BITS).alias("bit")).select(
+        F.shiftright("bit", 6).alias("at"), F.expr("shiftleft(1L, CAST(bit & 63 AS INT))").alias("bits"))
+    # At most 2 ** (FIELD_BITS - 6) rows, however many hashes there are.
+    marks = keys.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     field = np.zeros(2 ** (FIELD_BITS - 6), np.uint64)
     field[marks["at"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
     return field
 
 
+def _text_counts(docs: DataFrame, field: np.ndarray) -> DataFrame:
+    """``lang``, ``phrase``, ``words`` and ``f`` of the phrases marked in ``field``;
+    the empty phrase has the number of all words."""
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, block in _blocks(batches):
+            phrases = _Phrases(lang, block)
+            found, may = [(0, pa.array([""]), np.array([phrases.inside.sum()]))], phrases.inside
+            for n, keys in phrases.keys():
+                may = (may[:-1] & may[1:] if n > 1 else may) & _marked(shared.value, keys)
+                found.append((n, *phrases.texts(np.flatnonzero(may), n)))
+            for n, texts, counts in found:
+                table = pa.table({"lang": pa.repeat(lang, len(texts)), "phrase": texts, "words": pa.repeat(pa.scalar(n, pa.int32()), len(texts)), "f": counts})
+                yield from table.to_batches(max_chunksize=ROWS_PER_BATCH)
+
+    counts = docs.mapInArrow(count, "lang string, phrase string, words int, f long")
+    return counts.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
+
+
 def frequent_phrases(docs: DataFrame, least: int = LEAST, lang_col: str = "lang", text_col: str = "text",
                      sample_one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """All phrases of one to four words that occur at least ``least`` times in a
@@ -176,14 +180,15 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, lang_col: str = "lang"
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     sample = docs.where(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(sample_one_in)) == 0)
     expected = least / sample_one_in
-    field, earlier = _field(_counts(sample).where(F.col("f") >= max(2, int(expected - expected**0.5)))), None
-    found = None
+    field, earlier = _field(_hash_counts(sample).where(F.col("f") >= max(2, int(expected - expected**0.5)))), None
+    frequent = np.zeros_like(field)
     while earlier is None or (field != earlier).any():
-        counts = _counts(docs, field, earlier).where((F.col("f") >= least) | (F.col("words") == 0))
-        counts = written(counts, "phrases")
-        found = counts if found is None else found.unionByName(counts)
-        earlier, field = field, field | _field(counts)
-    return found
+        keys = written(_hash_counts(docs, field, earlier).where(F.col("f") >= least), "phrase-hashes")
+        frequent |= _field(keys)
+        # The longest phrases have no longer ones around them.
+        earlier, field = field, field | _field(keys.where(F.col("key").bitwiseAND(3) < MAX_WORDS - 1))
+    counts = _text_counts(docs, frequent)
+    return written(counts.where((F.col("f") >= least) | (F.col("words") == 0)), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
