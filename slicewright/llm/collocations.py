@@ -37,7 +37,7 @@ LEAST = 30
 TOP = 2_000
 SAMPLE_ONE_IN = 8
 FIELD_BITS = 27
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 ROWS_PER_BATCH = 100_000
 
 # A-Z become a-z, tabs become spaces, and what ends a piece becomes a line break.
@@ -114,8 +114,8 @@ class _Phrases:
         return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string()), counts
 
 
-def _hash_counts(docs: DataFrame, field: np.ndarray | None = None, earlier: np.ndarray | None = None) -> DataFrame:
-    """``key`` and ``f`` of the phrases whose two parts are marked in ``field`` and were not both in ``earlier``."""
+def _frequent_hashes(docs: DataFrame, least: int, field: np.ndarray | None = None, earlier: np.ndarray | None = None) -> DataFrame:
+    """``key`` of the frequent phrases whose two parts are marked in ``field`` and were not both in ``earlier``."""
     fields = docs.sparkSession.sparkContext.broadcast((field, earlier))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +131,10 @@ def _hash_counts(docs: DataFrame, field: np.ndarray | None = None, earlier: np.n
                 yield from table.to_batches(max_chunksize=ROWS_PER_BATCH)
                 may, counted = may & _marked(field, keys), counted & _marked(earlier, keys)
 
-    return docs.mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+    counts = docs.mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+    keys = written(counts.where(F.col("f") >= least).select("key"), "phrase-hashes")
+    fields.destroy()
+    return keys
 
 
 def _field(keys: DataFrame) -> np.ndarray:
@@ -145,9 +148,9 @@ def _field(keys: DataFrame) -> np.ndarray:
     return field
 
 
-def _text_counts(docs: DataFrame, field: np.ndarray) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and ``f`` of the phrases marked in ``field``;
-    the empty phrase has the number of all words."""
+def _frequent_texts(docs: DataFrame, least: int, field: np.ndarray) -> DataFrame:
+    """``lang``, ``phrase``, ``words`` and ``f`` of the frequent phrases among those
+    marked in ``field``; the empty phrase has the number of all words."""
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +165,8 @@ def _text_counts(docs: DataFrame, field: np.ndarray) -> DataFrame:
                 yield from table.to_batches(max_chunksize=ROWS_PER_BATCH)
 
     counts = docs.mapInArrow(count, "lang string, phrase string, words int, f long")
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
+    counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
+    return written(counts.where((F.col("f") >= least) | (F.col("words") == 0)), "phrases")
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, lang_col: str = "lang", text_col: str = "text",
@@ -180,15 +184,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, lang_col: str = "lang"
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     sample = docs.where(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(sample_one_in)) == 0)
     expected = least / sample_one_in
-    field, earlier = _field(_hash_counts(sample).where(F.col("f") >= max(2, int(expected - expected**0.5)))), None
+    field, earlier = _field(_frequent_hashes(sample, max(2, int(expected - expected**0.5)))), None
     frequent = np.zeros_like(field)
     while earlier is None or (field != earlier).any():
-        keys = written(_hash_counts(docs, field, earlier).where(F.col("f") >= least), "phrase-hashes")
+        keys = _frequent_hashes(docs, least, field, earlier)
         frequent |= _field(keys)
         # The longest phrases have no longer ones around them.
         earlier, field = field, field | _field(keys.where(F.col("key").bitwiseAND(3) < MAX_WORDS - 1))
-    counts = _text_counts(docs, frequent)
-    return written(counts.where((F.col("f") >= least) | (F.col("words") == 0)), "phrases")
+    return _frequent_texts(docs, least, frequent)
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
