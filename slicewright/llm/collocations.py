@@ -37,7 +37,9 @@ LEAST = 30
 TOP = 2_000
 SAMPLE_ONE_IN = 8
 FIELD_BITS = 27
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
+# Texts that are copied out of an Arrow batch at once.
+TEXTS_AT_ONCE = 500
 ROWS_PER_BATCH = 100_000
 
 # A-Z become a-z, tabs become spaces, and what ends a piece becomes a line break.
@@ -57,8 +59,8 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Folded texts of one language each, put together to about ``BLOCK_BYTES``;
     longer texts are cut where a piece ends."""
     waiting, size = defaultdict(list), 0
-    for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+    for part in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+        for lang, text in zip(part.column("lang").to_pylist(), part.column("text").cast(pa.binary()).to_pylist()):
             text, start = text.translate(_FOLD), 0
             while start <= len(text):
                 end = text.find(b"\n", start + BLOCK_BYTES)
