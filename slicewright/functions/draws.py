@@ -38,3 +38,19 @@ def uniform_int(seed: int, column: str, slice_col: Column, row_col: Column, lo:
 def coin(seed: int, column: str, slice_col: Column, row_col: Column) -> Column:
     """A fair coin."""
     return uniform_index(seed, column, slice_col, row_col, 2) == 0
+
+
+def permuted(seed: int, column: str, number: Column, bits: int) -> Column:
+    """A keyed permutation of the numbers ``0 .. 2**bits - 1``: different numbers give
+    different results, in no visible order. A Feistel network of four rounds, so it
+    needs no table and no shuffle. ``bits`` must be even; larger numbers raise."""
+    if bits % 2 or not 2 <= bits <= 62:
+        raise ValueError(f"{bits} bits can't be halved")
+    half, mask = bits // 2, F.lit((1 << bits // 2) - 1).cast("long")
+    number = F.when(number < F.lit(1 << bits), number.cast("long")).otherwise(
+        F.raise_error(F.lit(f"column {column} can't hold more than {1 << bits} different values")).cast("long"))
+    left, right = F.shiftright(number, half), number.bitwiseAND(mask)
+    for turn in range(4):
+        mixed = F.xxhash64(F.lit(int(seed)).cast("long"), F.lit(column), F.lit(turn), right)
+        left, right = right, left.bitwiseXOR(mixed.bitwiseAND(mask))
+    return F.shiftleft(left, half).bitwiseOR(right)

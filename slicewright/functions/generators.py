@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .draws import coin, draw, uniform_index, uniform_int
+from .draws import coin, draw, permuted, uniform_index, uniform_int
 from .names import FIRST_NAMES, LAST_NAMES
 
 DEFAULT_AS_OF = "2026-06-30"
@@ -98,6 +98,12 @@ def gen_ordinal_key(row_col: Column, batch_size: int = 100_000) -> Column:
     return F.pmod(row_col.cast("long"), F.lit(int(batch_size))).cast("string")
 
 
+def gen_unique_text(seed: int, column: str, number: Column, length: int | None = None) -> Column:
+    """Hexadecimal text that no two row numbers share, at most ``length`` characters long."""
+    digits = min(length or 15, 15)
+    return F.lower(F.lpad(F.hex(permuted(seed, column, number, 4 * digits)), digits, "0"))
+
+
 def hash_id(col: Column) -> Column:
     """Characters 51..64 of the lower-case hex SHA-256 of the text's UTF-8 bytes."""
     return F.substring(F.sha2(col, 256), 51, 14)
@@ -110,5 +116,5 @@ def word_draw(seed: int, column: str, slice_col: Column, row_col: Column, vocab_
 
 __all__ = [
     "DEFAULT_AS_OF", "DEFAULT_SEED", "add_months", "draw", "gen_boolean", "gen_date", "gen_day",
-    "gen_int", "gen_ordinal_key", "gen_person_name", "gen_timestamp", "hash_id", "to_date", "word_draw",
+    "gen_int", "gen_ordinal_key", "gen_person_name", "gen_timestamp", "gen_unique_text", "hash_id", "to_date", "word_draw",
 ]

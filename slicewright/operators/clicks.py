@@ -307,12 +307,10 @@ def property_flow(df: DataFrame) -> DataFrame:
 
 
 def user_retention(df: DataFrame) -> DataFrame:
-    """Per first day of users and days since: how many of them were active.
-
-    Only the distinct days of each user are shuffled and kept, so repeated events
-    need no removal first: a copy has the user and time of its original.
-    """
-    seen = df.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    """Per first day of users and days since: how many of them were active. Of an
+    event's copies only the earliest counts, even where it lacks a user or time."""
+    events = earliest_per_event(df, ["event_id", "event_ts", "user_id"])
+    seen = events.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
     days = seen.select("user_id", F.to_date("event_ts").alias("_day")).distinct()
     days = days.withColumn("cohort_date", F.min("_day").over(Window.partitionBy("user_id")))
     active = days.groupBy("cohort_date", F.date_diff("_day", "cohort_date").alias("days_since")).agg(

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import generators as G
+from ..functions.draws import permuted
 from ..sources.specs import ColumnSpec
 from ..sources.vocabulary import Vocabulary
 from .indexing import with_running_offset
@@ -137,8 +138,14 @@ def column_rule(c: ColumnSpec) -> str:
 
 
 def fill_spec(base: DataFrame, spec: list[ColumnSpec], vocab: Vocabulary | None, seed: int = G.DEFAULT_SEED,
-              as_of=G.DEFAULT_AS_OF, fit_length: bool = False, keep_coordinates: bool = False) -> DataFrame:
-    """Add one column per spec entry to rows ``(SLICE, ROW)``; spec order, declared types."""
+              as_of=G.DEFAULT_AS_OF, fit_length: bool = False, keep_coordinates: bool = False,
+              number: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add one column per spec entry to rows ``(SLICE, ROW)``; spec order, declared types.
+
+    With ``number``, a row number that no two rows of any slice share, columns that
+    the spec declares unique get values without repeats (``row_number_over`` makes
+    one for a known list of slices). ``keep`` names further columns to carry along.
+    """
     s, r = F.col(SLICE), F.col(ROW)
     df = base
     exprs = []
@@ -146,7 +153,9 @@ def fill_spec(base: DataFrame, spec: list[ColumnSpec], vocab: Vocabulary | None,
         rule = column_rule(c)
         dtype = c.spark_type
         name = c.name
-        if rule == "int_range":
+        if number is not None and c.is_unique and rule != "slice":
+            value = unique_value(c, seed, number)
+        elif rule == "int_range":
             lo, hi = _rule_range(c.generator)
             value = G.gen_int(seed, name, s, r, lo, hi)
         elif rule == "int":
@@ -179,8 +188,25 @@ def fill_spec(base: DataFrame, spec: list[ColumnSpec], vocab: Vocabulary | None,
         if fit_length and c.length and isinstance(dtype, T.StringType):
             value = F.substring(value, 1, int(c.length))
         exprs.append(value.alias(name))
-    keep = [SLICE, ROW] if keep_coordinates else []
-    return df.select(*keep, *exprs)
+    coordinates = [SLICE, ROW] if keep_coordinates else []
+    return df.select(*coordinates, *keep, *exprs)
+
+
+def unique_value(c: ColumnSpec, seed: int, number: Column) -> Column:
+    """A value of a text or integer column that no other row number gets."""
+    if isinstance(c.spark_type, T.StringType):
+        return G.gen_unique_text(seed, c.name, number, c.length)
+    bits = {T.ByteType: 6, T.ShortType: 14, T.IntegerType: 30, T.LongType: 62}.get(type(c.spark_type))
+    if bits is None:
+        raise ValueError(f"column {c.name!r} of type {c.data_type} can't be filled without repeats")
+    return permuted(seed, c.name, number, bits)
+
+
+def row_number_over(slices: list[str]) -> Column:
+    """A number for each row that is unique over all of ``slices`` and their batches."""
+    place = F.array_position(F.array(*[F.lit(str(s)) for s in slices]), F.col(SLICE))
+    return F.when(place > 0, F.col(ROW) * len(slices) + place - 1).otherwise(
+        F.raise_error(F.concat(F.lit("not among the listed slices: "), F.col(SLICE))).cast("long"))
 
 
 def add_words(base: DataFrame, vocab: Vocabulary, seed: int, column: str, k: int = 1, out: str = "value") -> DataFrame:

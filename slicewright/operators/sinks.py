@@ -7,6 +7,8 @@ timestamps at microsecond precision) and read back with the same options.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +119,25 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     w.format(fmt).save(path)
 
 
+def empty_partitions(spark: SparkSession, path: str, column: str, values: list, fmt: str = "parquet") -> None:
+    """Leave the partition folders of the given values without data files.
+
+    An overwrite that is partitioned once more writes no file for no rows, while
+    dynamic partition overwrite would leave a folder that gets no rows as it was.
+    """
+    nothing = spark.createDataFrame([], "value int, part int").write.mode("overwrite").partitionBy("part")
+    nothing = nothing.option("partitionOverwriteMode", "static").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    for value in values:
+        nothing.format(fmt).save(f"{path.rstrip('/')}/{column}={_folder_text(value)}")
+
+
+def _folder_text(value) -> str:
+    """A partition value as Spark spells it in a folder name."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
+
+
 def write_capped(df: DataFrame, path: str, max_rows: int, fmt: str = "parquet", mode: str = "errorifexists",
                  partition_by: list[str] | None = None) -> None:
     """Write with at most ``max_rows`` rows per file."""

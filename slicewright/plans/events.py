@@ -119,7 +119,7 @@ def upsert_hours(spark: SparkSession, events: DataFrame, properties: DataFrame,
     all clean events received so far (the hours in the ledger plus these) and
     replaces the table's rows for those days, by dynamic partition overwrite on
     ``utc_date``. Reprocessing an hour changes nothing; hours may come in any
-    order. All copies of an event share its ``event_ts``, so only events of the
+    order. An event's valid copies share its ``event_ts``, so only events of the
     touched days are read and deduplicated; the day range is also stated as an
     ``event_ts`` filter, which Parquet statistics can use to skip row groups,
     and the hours as literal sets, which prune the folders of an
@@ -190,3 +190,41 @@ def ingest_new_hours(spark: SparkSession, source: str, schema: T.StructType, tar
     batch = read_hour_list(spark, source, schema, ordered, fmt)
     process_batch(batch, int(ordered[0]), target, f"{target}-quarantine",
                   DEDUPE_HORIZON_HOURS if horizon_hours is None else horizon_hours)
+
+
+def purge_users(spark: SparkSession, root: str, schema: T.StructType, users: list[int]) -> DataFrame:
+    """Delete all clicks of the given accounts from ``datehour=`` folders of Parquet files.
+
+    Only hours with such clicks are rewritten, by one job whose output replaces
+    their files when it commits; an hour that loses all its rows keeps no data file.
+    Reports each hour's ``rows_kept``, counted from the folders afterwards, and
+    ``rows_removed``. After a stop, run it again: what is left is removed then.
+    """
+    clicks = spark.read.schema(schema).parquet(root)
+    listed = F.coalesce(F.col("user_id").isin([int(u) for u in users if u is not None]), F.lit(False))
+    hours = clicks.groupBy("datehour").agg(F.count(F.lit(1)).alias("rows"), F.count_if(listed).alias("rows_removed"))
+    path = scratch_path(spark, "purged-hours")
+    hours.write.parquet(path)
+    hours = spark.read.schema(hours.schema).parquet(path)
+    # One row per hour that holds listed accounts.
+    touched = hours.where(F.col("rows_removed") > 0).select("datehour", (F.col("rows") == F.col("rows_removed")).alias("emptied")).collect()
+    rewritten, emptied = ([r.datehour for r in touched if r.emptied == e] for e in (False, True))
+    if rewritten:
+        kept = clicks.where(F.col("datehour").isin(rewritten) & ~listed)
+        sinks.overwrite_partitions(sinks.by_partition(kept, "datehour"), root, ["datehour"])
+    sinks.empty_partitions(spark, root, "datehour", emptied)
+    left = spark.read.schema(schema).parquet(root).groupBy("datehour").agg(F.count(F.lit(1)).alias("rows_kept"))
+    return hours.join(left, "datehour", "left").select("datehour", F.coalesce("rows_kept", F.lit(0)).cast("long").alias("rows_kept"), "rows_removed")
+
+
+def busiest_user(clicks: DataFrame) -> list[int]:
+    """The account with the most rows, the lowest id on a tie; empty if no row has one."""
+    counts = clicks.where(F.col("user_id").isNotNull()).groupBy("user_id").count()
+    return [r.user_id for r in counts.orderBy(F.desc("count"), "user_id").limit(1).collect()]
+
+
+PURGE_BUSIEST_SQL = """
+WITH u AS (SELECT user_id FROM webclick_events WHERE user_id IS NOT NULL GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+SELECT datehour, (count(*) - count(u.user_id))::BIGINT AS rows_kept, count(u.user_id)::BIGINT AS rows_removed
+FROM webclick_events e LEFT JOIN u ON e.user_id = u.user_id GROUP BY datehour
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions import generators as G
 from ..operators import sinks
-from ..operators.generate import ROW, SLICE, add_words, base_rows, expand_slices, fill_spec, partitions_for
+from ..operators.generate import ROW, SLICE, add_words, base_rows, expand_slices, fill_spec, partitions_for, row_number_over
 from ..session import read_table, scratch_path, unique_name
 from ..sources import catalog
 from ..sources.rows import rows_with_schema
@@ -28,6 +28,8 @@ from ..sources.vocabulary import Vocabulary
 SEED = G.DEFAULT_SEED
 AS_OF = G.DEFAULT_AS_OF
 STAGED = "property_views"
+# Writing into many folders sorts each task's rows by folder; so many fit in memory.
+ROWS_PER_SORTED_TASK = 500_000
 
 
 def staged_row_count(spark: SparkSession, tables_dir: str) -> int:
@@ -42,9 +44,13 @@ def generation_inputs(spark: SparkSession, tables_dir: str, spec_name: str = STA
 
 
 def generate_rows(spark: SparkSession, spec: list[ColumnSpec], vocab: Vocabulary | None, slice_id: str,
-                  n_rows: int, seed: int = SEED, as_of=AS_OF, start: int = 0, fit_length: bool = False) -> DataFrame:
-    """Rows ``start .. start+n_rows-1`` of one slice under a spec."""
-    return fill_spec(base_rows(spark, n_rows, slice_id, start), spec, vocab, seed, as_of, fit_length)
+                  n_rows: int, seed: int = SEED, as_of=AS_OF, start: int = 0, fit_length: bool = False,
+                  slices: list[str] | None = None) -> DataFrame:
+    """Rows ``start .. start+n_rows-1`` of one slice under a spec. With ``slices``,
+    all slices that the table will ever have, columns declared unique hold no value
+    twice in the whole table; without it they are drawn like any other."""
+    number = row_number_over(slices) if slices else None
+    return fill_spec(base_rows(spark, n_rows, slice_id, start), spec, vocab, seed, as_of, fit_length, number=number)
 
 
 def generate_plan_rows(plan: DataFrame, spec: list[ColumnSpec], vocab: Vocabulary | None, seed: int = SEED,
@@ -138,6 +144,43 @@ def generate_skewed_slices(spark: SparkSession, tables_dir: str, plan_id: int |
     return back.groupBy("sob").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def write_all_plans(spark: SparkSession, totals: DataFrame, spec: list[ColumnSpec], vocab: Vocabulary, target: str,
+                    seed: int = SEED, as_of=AS_OF) -> None:
+    """Generate every slice of many plans ``(plan_id, slice_id, row_count)`` in one
+    job and write Parquet in ``plan_id=/<slice column>=`` folders.
+
+    A slice's place in the generator is its plan and its id, so equal ids in two
+    plans give different rows. Slices are dealt to tasks by rows, in order: a large
+    one spans many tasks, and a task with many small ones finishes one folder after
+    the other, with one file open at a time.
+    """
+    sob = next(c.name for c in spec if "sob" in c.name)
+    place = F.concat_ws("/", F.col("plan_id"), F.col("slice_id"))
+    coords = expand_slices(totals.select(place.alias("slice_id"), "row_count"), rows_per_task=ROWS_PER_SORTED_TASK)
+    rows = fill_spec(coords, spec, vocab, seed, as_of, keep_coordinates=True)
+    rows = rows.withColumn("plan_id", F.substring_index(SLICE, "/", 1).cast("long")).withColumn(sob, F.substring_index(SLICE, "/", -1))
+    rows.drop(SLICE, ROW).write.mode("errorifexists").partitionBy("plan_id", sob).parquet(target)
+
+
+def slice_plan_generation_all(spark: SparkSession, tables_dir: str, target: str | None = None, seed: int = SEED,
+                              as_of=AS_OF, spec_name: str = STAGED) -> DataFrame:
+    """Generate all slices of all slice plans at their full row counts; report the
+    rows found per plan and slice. Lines that don't parse are written to
+    ``<target>-quarantine``."""
+    spec, vocab = generation_inputs(spark, tables_dir, spec_name)
+    target = target or scratch_path(spark, "all-plans")
+    good, bad = parse_slice_plan(read_table(spark, tables_dir, "slice_plans"))
+    bad.write.mode("errorifexists").parquet(f"{target}-quarantine")
+    totals = good.groupBy("plan_id", "slice_id").agg(F.sum("row_count").alias("row_count"))
+    write_all_plans(spark, totals, spec, vocab, target, seed, as_of)
+    return read_all_plans(spark, spec, target).groupBy("plan_id", "sob").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def read_all_plans(spark: SparkSession, spec: list[ColumnSpec], target: str) -> DataFrame:
+    """The written plans: the spec's columns and ``plan_id``."""
+    return sinks.read_with_schema(spark, target, T.StructType([*spec_schema(spec).fields, T.StructField("plan_id", T.LongType())]))
+
+
 def staged_slice_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per non-null slice of the staged table: a plan sized like production."""
     staged = read_table(spark, tables_dir, STAGED)
@@ -166,7 +209,13 @@ def slice_replay_stats(spark: SparkSession, tables_dir: str, target: str | None
 def rerun_slices(spark: SparkSession, spec: list[ColumnSpec], vocab: Vocabulary, target: str, slices: DataFrame,
                  rows_per_slice: int, seed: int = SEED, as_of=AS_OF) -> None:
     """Regenerate the slices listed in ``slices`` (column ``slice_id``) with
-    ``rows_per_slice`` rows each, replacing only their folders."""
+    ``rows_per_slice`` rows each, replacing only their folders. With 0 rows
+    these slices hold no data files afterwards."""
+    if rows_per_slice == 0:
+        sob = next(c.name for c in spec if "sob" in c.name)
+        # One value per folder.
+        chosen = [r.slice_id for r in slices.select("slice_id").distinct().collect()]
+        return sinks.empty_partitions(spark, target, sob, chosen)
     plan = slices.select("slice_id", F.lit(int(rows_per_slice)).cast("long").alias("row_count"))
     write_slices(spark, plan, spec, vocab, target, seed, as_of, mode="dynamic")
 
@@ -219,7 +268,7 @@ def generate_tsv_load_table(spark: SparkSession, tables_dir: str, n_rows: int |
 
 def generate_in_batches(spark: SparkSession, spec: list[ColumnSpec], vocab: Vocabulary, target: str, n_rows: int,
                         batch_size: int = 100_000, slice_id: str = "0", seed: int = SEED, as_of=AS_OF,
-                        max_batches: int | None = None) -> int:
+                        max_batches: int | None = None, slices: list[str] | None = None) -> int:
     """Append batches of ``batch_size`` rows until ``n_rows`` are written.
 
     Batch j holds rows ``j*b .. min((j+1)*b, N)-1`` in folder ``batch=j``; it is
@@ -228,6 +277,7 @@ def generate_in_batches(spark: SparkSession, spec: list[ColumnSpec], vocab: Voca
     the data with their settings, and a restart continues after them. Asking for
     more rows later completes a short last batch; asking for fewer, or with
     another batch size, slice, seed or date, is refused. ``max_batches`` stops early.
+    ``slices`` makes unique columns unique, as in ``generate_rows``.
     Returns the number of batches written by this call.
     """
     if batch_size < 1:
@@ -249,7 +299,7 @@ def generate_in_batches(spark: SparkSession, spec: list[ColumnSpec], vocab: Voca
             continue
         if max_batches is not None and written >= max_batches:
             break
-        rows = generate_rows(spark, spec, vocab, slice_id, size, seed, as_of, start=j * batch_size)
+        rows = generate_rows(spark, spec, vocab, slice_id, size, seed, as_of, start=j * batch_size, slices=slices)
         sinks.overwrite_partitions(rows.withColumn("batch", F.lit(j)), target, ["batch"])
         spark.createDataFrame([(j, size, settings)], "batch int, rows long, settings string").write.mode("append").parquet(ledger)
         written += 1
@@ -480,6 +530,12 @@ def slice_plan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+ALL_PLANS_SQL = f"""
+SELECT plan_id, slice_id::VARCHAR AS sob, sum(row_count)::BIGINT AS row_count
+FROM ({SCAN_SLICE_PLAN_SQL}) GROUP BY ALL HAVING sum(row_count) > 0
+"""
+
+
 SLICE_PLAN_SUMMARY_SQL = f"""
 WITH good AS ({SCAN_SLICE_PLAN_SQL}),
 s AS (SELECT plan_id, slice_id, sum(row_count) AS n FROM good GROUP BY 1, 2 HAVING sum(row_count) > 0),

@@ -32,6 +32,19 @@ def append_to_table(df: DataFrame, table: str, location: str | None = None) -> N
     w.saveAsTable(table)
 
 
+def save_distributed(df: DataFrame, table: str, key: str, sort_col: str, location: str | None = None,
+                     buckets: int | None = None) -> DataFrame:
+    """Save a new table by distribution key and sort key: one file per bucket of
+    ``key``, its rows sorted by ``sort_col``. Tables with the same key and number of
+    buckets (by default the session's shuffle partitions) join without a shuffle."""
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    w = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(sort_col)
+    if location:
+        w = w.option("path", location)
+    w.saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """Every row of a catalog table."""
     return spark.table(table)
