@@ -15,6 +15,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from .tables import written
 ORDER = 4
 MIN_CHARACTER_USES = 5
 SMOOTHING = 5.0  # weight of the single character's share against the counts after its context
-BLOCK_DOCS = 500
+BLOCK_BYTES = 8 << 20
 _UNKNOWN, _EDGE = 1, 2
 
 
@@ -63,6 +65,17 @@ def vocabulary(texts: DataFrame) -> CharacterIds:
     return CharacterIds([r.code for r in uses.collect()])
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the name of their block in ``block``; a block ends with the text that brings it to ``BLOCK_BYTES``."""
+    partition, before = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+        ends = before + np.cumsum(sizes)
+        names = pa.array([f"{partition}-{n}" for n in ((ends - sizes) // BLOCK_BYTES).tolist()], pa.string())
+        before = int(ends[-1]) if len(ends) else before
+        yield batch.set_column(batch.schema.get_field_index("block"), "block", names)
+
+
 def loss_differences(df: DataFrame, characters: CharacterIds, id_col: str = "doc_id", text_col: str = "text",
                      target_col: str = "is_target") -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``score`` for every row of ``df``.
@@ -73,10 +86,9 @@ def loss_differences(df: DataFrame, characters: CharacterIds, id_col: str = "doc
     0, and so does every text if there is no target. Repeated rows each get a
     row; an empty table gives none.
     """
-    block = F.concat_ws("-", F.shiftright("row", 33), F.floor(F.col("row").bitwiseAND(2**33 - 1) / BLOCK_DOCS))
-    docs = written(df.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
-                             F.coalesce(F.col(target_col), F.lit(False)).alias("is_target"),
-                             F.monotonically_increasing_id().alias("row")).withColumn("block", block), "blocks")
+    docs = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+                     F.coalesce(F.col(target_col), F.lit(False)).alias("is_target"), F.lit("").alias("block"))
+    docs = written(docs.mapInArrow(_blocks, docs.schema), "blocks")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The n-grams of each part of a block, with their uses in all and in target texts."""
