@@ -14,10 +14,12 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,9 @@ PARTITIONS_PER_MERGE = 32
 # The split rule that belongs to the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Unicode white space in runs that are long for the split rule.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
                 "sequence_id long, offset long")
 _PIECE_TYPES = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "ids_crc32": pa.int64(),
@@ -56,6 +61,22 @@ def load_encoder(ranks: bytes, added_tokens: dict[str, int]):
     return _ENCODERS[key]
 
 
+def token_ids(encoder, text: str) -> Iterator[bytes]:
+    """The token ids of ``text``, as little-endian unsigned 32-bit integers.
+
+    The split rule can't be applied to very long runs of white space, so these are
+    cut out first. Such a run is one piece, but for its last character if text follows.
+    """
+    start = 0
+    for run in _LONG_SPACE.finditer(text):
+        alone = run.end() == len(text) or text.startswith(tuple(encoder.special_tokens_set), run.end())
+        end = run.end() if alone else run.end() - 1
+        yield encoder.encode_to_numpy(text[start:run.start()], allowed_special="all").astype("<u4", copy=False).tobytes()
+        yield np.array(encoder._encode_single_piece(text[run.start():end]), "<u4").tobytes()
+        start = end
+    yield encoder.encode_to_numpy(text[start:], allowed_special="all").astype("<u4", copy=False).tobytes()
+
+
 class OpenWindows:
     """A fixed number of windows being filled, ordered by the room they have left."""
 
@@ -118,7 +139,7 @@ def pack_documents(df: DataFrame, ranks: bytes, added_tokens: dict[str, int], id
     shared = spark.sparkContext.broadcast(ranks)  # the vocabulary file: under a megabyte, whatever the data
 
     def tokenize_and_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(shared.value, added_tokens).encode_to_numpy
+        encoder = load_encoder(shared.value, added_tokens)
         end = end_id.to_bytes(4, "little")
         partition = TaskContext.get().partitionId()
         windows, sequence, rows = OpenWindows(sequence_tokens, open_windows), partition << 36, []
@@ -130,7 +151,7 @@ def pack_documents(df: DataFrame, ranks: bytes, added_tokens: dict[str, int], id
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "", allowed_special="all").astype("<u4", copy=False).tobytes() + end
+                ids = b"".join([*token_ids(encoder, text.as_py() or ""), end])
                 total = len(ids) // 4
                 for start in range(0, total, sequence_tokens):
                     part = ids[4 * start:4 * (start + sequence_tokens)]
