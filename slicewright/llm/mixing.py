@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from .tables import ROW, numbered, written
+from .tables import free_name, numbered, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
@@ -123,16 +123,19 @@ def mix_sources(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
 
 def mixed_documents(df: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The mix itself: rows with the columns of ``df``, a document as often as it
-    is taken, and one with only its first words where a quota ends."""
-    rows = numbered(df)
-    taken = mix_sources(rows, id_col=ROW, text_col=text_col, **options).where("taken > 0")
+    is taken, and one with only its first words where a quota ends. Null and empty
+    texts aren't taken; columns may have any names."""
+    rows, row = numbered(df)
+    taken = mix_sources(rows, id_col=row, text_col=text_col, **options).where("taken > 0")
     whole = F.array_repeat("size", F.floor(F.col("taken") / F.col("size")).cast("int"))
     rest = F.col("taken") % F.col("size")
-    parts = F.concat(whole, F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    taken = taken.select(F.col("doc_id").alias(ROW), F.col("size").alias("_size"), F.explode(parts).alias("_words"))
-    first = F.slice(F.regexp_extract_all(text_col, F.lit(SPACED_WORD), F.lit(0)), F.lit(1), F.col("_words").cast("int"))
-    text = F.when(F.col("_words") < F.col("_size"), F.array_join(first, "")).otherwise(F.col(text_col))
-    return rows.join(taken, ROW).withColumn(text_col, text).select(*df.columns)
+    parts = F.explode(F.concat(whole, F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>"))))
+    part = free_name(rows, "part")
+    taken = taken.select(F.col("doc_id").alias(row), "size", parts.alias("words")).select(row, F.struct("size", "words").alias(part))
+    size, words = F.col(f"{part}.size"), F.col(f"{part}.words")
+    first = F.slice(F.regexp_extract_all(text_col, F.lit(SPACED_WORD), F.lit(0)), F.lit(1), words.cast("int"))
+    text = F.when(words < size, F.array_join(first, "")).otherwise(F.col(text_col))
+    return rows.join(taken, row).withColumn(text_col, text).select(*df.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

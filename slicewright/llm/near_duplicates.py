@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import read_table
 from .darts import band_hashes, chunks, signatures, weighted_shingles
-from .tables import ROW, numbered, written
+from .tables import numbered, written
 
 MIN_SIMILARITY = 0.8
 PIVOT_TURNS = 2  # the second one, with other pivots, leaves fewer classes to compare exactly
@@ -159,10 +159,11 @@ def _links(pairs: DataFrame, pieces: DataFrame, min_similarity: float) -> DataFr
 
 
 def one_of_each_class(df: DataFrame, **options) -> DataFrame:
-    """The rows of ``df``, one for each class of near duplicates."""
-    rows = numbered(df)
-    classes = near_duplicate_classes(rows, id_col=ROW, **options)
-    return rows.join(classes.where("doc_id = class_id").select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*df.columns)
+    """The rows of ``df``, one for each class of near duplicates, with all their
+    columns, whatever these are called. Null and empty texts are one class."""
+    rows, row = numbered(df)
+    classes = near_duplicate_classes(rows, id_col=row, **options)
+    return rows.join(classes.where("doc_id = class_id").select(F.col("doc_id").alias(row)), row, "left_semi").select(*df.columns)
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

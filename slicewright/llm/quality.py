@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from .tables import ROW, numbered, written
+from .tables import numbered, written
 
 SPACES = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -214,10 +214,11 @@ def _smallest_determinant(rows: DataFrame) -> DataFrame:
 
 
 def kept_documents(df: DataFrame, **options) -> DataFrame:
-    """The rows of ``df`` that are kept."""
-    rows = numbered(df)
-    kept = judge_quality(rows, id_col=ROW, **options).where("kept")
-    return rows.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*df.columns)
+    """The rows of ``df`` that are kept, with all their columns, whatever these are
+    called. Repeated rows are judged alike, and a null or empty text isn't kept."""
+    rows, row = numbered(df)
+    kept = judge_quality(rows, id_col=row, **options).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias(row)), row, "left_semi").select(*df.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
