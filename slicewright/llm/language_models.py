@@ -26,7 +26,8 @@ from .tables import written
 ORDER = 4
 MIN_CHARACTER_USES = 5
 SMOOTHING = 5.0  # weight of the single character's share against the counts after its context
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
+TALLY_NGRAMS = 1 << 19
 _UNKNOWN, _EDGE = 1, 2
 
 
@@ -65,6 +66,29 @@ def vocabulary(texts: DataFrame) -> CharacterIds:
     return CharacterIds([r.code for r in uses.collect()])
 
 
+def _tally(texts: Iterable[tuple[pa.Scalar, pa.Scalar]], characters: CharacterIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different n-grams of some texts, and their uses in all and in target texts.
+    They are summed up every ``TALLY_NGRAMS``, so a large block needs little memory."""
+    grams, uses, aimed = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    waiting, marks, size = [], [], 0
+
+    def summed() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, at = np.unique(np.concatenate([grams, *waiting]), return_inverse=True)
+        ones = np.concatenate([np.full(len(w), m, np.int64) for w, m in zip([grams[:0], *waiting], [0, *marks])])
+        new = at[len(grams):]
+        return (found, np.bincount(at, np.concatenate([uses, np.ones(len(new))]), len(found)).astype(np.int64),
+                np.bincount(at, np.concatenate([aimed, ones]), len(found)).astype(np.int64))
+
+    for text, target in texts:
+        waiting.append(characters.ngrams(text.as_py()))
+        marks.append(int(target.as_py()))
+        size += len(waiting[-1])
+        if size >= TALLY_NGRAMS:
+            grams, uses, aimed = summed()
+            waiting, marks, size = [], [], 0
+    return summed()
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows with the name of their block in ``block``; a block ends with the text that brings it to ``BLOCK_BYTES``."""
     partition, before = TaskContext.get().partitionId(), 0
@@ -99,13 +123,7 @@ def loss_differences(df: DataFrame, characters: CharacterIds, id_col: str = "doc
                 end = start + 1
                 while end < len(blocks) and blocks[end] == blocks[start]:
                     end += 1
-                parts = ([], [])
-                for text, target in zip(batch.column("text")[start:end], batch.column("is_target")[start:end]):
-                    parts[target.as_py()].append(characters.ngrams(text.as_py()))
-                target, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *parts[1]]), return_counts=True)
-                grams, uses = np.unique(np.concatenate([*parts[0], *parts[1]]), return_counts=True)
-                aimed = np.zeros(len(grams), np.int64)
-                aimed[np.searchsorted(grams, target)] = counts
+                grams, uses, aimed = _tally(zip(batch.column("text")[start:end], batch.column("is_target")[start:end]), characters)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([blocks[start]] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(uses), pa.array(aimed)],
                     names=["block", "gram", "uses", "aimed"])
