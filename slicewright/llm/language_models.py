@@ -6,7 +6,8 @@ vocabulary, the characters of the target texts, and are matched in all else: the
 same order, the same smoothing, and counts scaled to the same total. Counts cover
 every document and are summed by Spark; no task or driver holds a whole model.
 Documents are scored in blocks: a block asks for the differences of the n-grams
-that occur in it and nothing else.
+that occur in it and nothing else. Tables of n-grams and of target documents grow
+with the corpus, so they are joined by merging at every size and never broadcast.
 """
 
 from __future__ import annotations
@@ -131,7 +132,7 @@ def loss_differences(df: DataFrame, characters: CharacterIds, id_col: str = "doc
 
     counted = written(docs.select("block", "text", "is_target").mapInArrow(count, "block string, gram long, uses long, aimed long"), "block-ngrams")
     differences = _differences(counted)
-    asked = counted.select("block", "gram").distinct().join(differences, "gram")
+    asked = counted.select("block", "gram").distinct().join(differences.hint("merge"), "gram")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known["gram"].to_numpy())
@@ -162,14 +163,14 @@ def _differences(counted: DataFrame) -> DataFrame:
     contexts = grams.groupBy("context").agg(F.sum("uses").alias("uses_before"), F.sum("aimed").alias("aimed_before"))
     likely = lambda uses, share, before: F.log((F.col(uses) + SMOOTHING * F.col(share)) / (F.col(before) + SMOOTHING))
     gain = likely("aimed", "a", "aimed_before") - likely("uses", "u", "uses_before")
-    return (grams.join(contexts, "context").join(F.broadcast(single), "last")
+    return (grams.join(contexts.hint("merge"), "context").join(F.broadcast(single), "last")
             .select("gram", (gain if totals.aimed else F.lit(0.0)).alias("gain")))
 
 
 def marked_targets(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` with ``is_target``, true for all that ``labels`` call good and null for others."""
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    return documents.join(good, "doc_id", "left")
+    return documents.join(good.hint("merge"), "doc_id", "left")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
