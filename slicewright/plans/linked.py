@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.draws import uniform_index
 from ..functions.generators import DEFAULT_AS_OF, DEFAULT_SEED
-from ..operators import sinks
+from ..operators import dependence, sinks
 from ..operators.generate import ROW, SLICE, expand_slices, fill_spec, unique_value
 from ..session import read_table, scratch_path
 from ..sources.specs import ColumnSpec, load_spec, spec_schema
@@ -86,3 +86,29 @@ LINKED_TABLES_SQL = """
 WITH s AS (SELECT session_id, count(DISTINCT event_id) AS clicks FROM webclick_events GROUP BY session_id)
 SELECT clicks, count(*) AS sessions, count(*) AS session_keys, (clicks * count(*))::BIGINT AS click_rows FROM s GROUP BY clicks
 """
+
+
+def linked_click_columns(clicks: DataFrame, properties: DataFrame) -> DataFrame:
+    """The columns of clicks and their properties that may depend on each other."""
+    clicks = clicks.select("core_action", F.col("device.os").alias("device_os"), "is_logged_in", "mobile_device_locale",
+                           F.lower("property_id").alias("property_id"), F.col("user_id").isNotNull().alias("signed_in"))
+    return clicks.join(properties.select("property_id", "property_family", "property_name"), "property_id", "left")
+
+
+def generate_dependent_columns(spark: SparkSession, tables_dir: str, target: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Learn the links between the columns of real clicks and write as many new rows
+    that keep them. Reports each link's strength and how far the written rows are from
+    the real ones, as the share of rows whose pair of values would have to change."""
+    source = linked_click_columns(read_table(spark, tables_dir, "webclick_events"), read_table(spark, tables_dir, "properties"))
+    path = scratch_path(spark, "pair-counts")
+    dependence.pair_counts(source, dependence.all_pairs(source.columns)).write.parquet(path)
+    counts = spark.read.parquet(path)
+    tree = dependence.strongest_tree(counts)
+    if not tree:
+        return spark.createDataFrame([], "column_a string, column_b string, mutual_information double, distance double")
+    target = target or scratch_path(spark, "dependent")
+    dependence.generate_dependent(spark, source, counts, tree, source.count(), seed).write.mode("errorifexists").parquet(target)
+    generated = dependence.pair_counts(spark.read.parquet(target), [(a, b) for a, b, _ in tree])
+    links = spark.createDataFrame(tree, "column_a string, column_b string, mutual_information double")
+    distances = dependence.pair_distances(counts.join(F.broadcast(links), ["column_a", "column_b"], "left_semi"), generated)
+    return links.join(distances, ["column_a", "column_b"])
