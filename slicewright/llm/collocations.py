@@ -48,11 +48,14 @@ _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcde
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _marked(field: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
+def _marked(places: np.ndarray, field: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
+    """Those of ``places`` (a mask) whose hash is marked in ``field``; all of them without one."""
     if field is None:
-        return np.ones(len(keys), bool)
-    at = keys >> np.uint64(64 - FIELD_BITS)
-    return (field[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
+        return places
+    where, out = np.flatnonzero(places), np.zeros(len(places), bool)
+    at = keys[where] >> np.uint64(64 - FIELD_BITS)
+    out[where] = (field[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
+    return out
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -131,7 +134,8 @@ def _frequent_hashes(docs: DataFrame, least: int, field: np.ndarray | None = Non
                 places, different = pd.factorize(keys[may & ~counted])
                 table = pa.table({"key": different.view(np.int64), "f": np.bincount(places, minlength=len(different))})
                 yield from table.to_batches(max_chunksize=ROWS_PER_BATCH)
-                may, counted = may & _marked(field, keys), counted & _marked(earlier, keys)
+                if n < MAX_WORDS:
+                    may, counted = _marked(may, field, keys), _marked(counted, earlier, keys)
 
     counts = docs.mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
     keys = written(counts.where(F.col("f") >= least).select("key"), "phrase-hashes")
@@ -160,7 +164,7 @@ def _frequent_texts(docs: DataFrame, least: int, field: np.ndarray) -> DataFrame
             phrases = _Phrases(lang, block)
             found, may = [(0, pa.array([""]), np.array([phrases.inside.sum()]))], phrases.inside
             for n, keys in phrases.keys():
-                may = (may[:-1] & may[1:] if n > 1 else may) & _marked(shared.value, keys)
+                may = _marked(may[:-1] & may[1:] if n > 1 else may, shared.value, keys)
                 found.append((n, *phrases.texts(np.flatnonzero(may), n)))
             for n, texts, counts in found:
                 table = pa.table({"lang": pa.repeat(lang, len(texts)), "phrase": texts, "words": pa.repeat(pa.scalar(n, pa.int32()), len(texts)), "f": counts})
