@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.generators import hash_id
 from ..functions.timestamps import micros_between
 from ..session import checkpoint_root
 
@@ -335,6 +336,51 @@ def click_tags(df: DataFrame) -> DataFrame:
     return df.select("event_id", F.posexplode("tags").alias("pos", "tag"))
 
 
+def session_funnel(df: DataFrame, actions: list[str]) -> DataFrame:
+    """Per day, how many sessions get from each of ``actions`` to the next.
+
+    A session reaches a step at its first click with that action after the click
+    that reached the step before; other clicks may lie between. It counts on the
+    day of its earliest click. Each step is a minimum per session over the clicks
+    with its action, so a session of any length is only passed through.
+    """
+    events = earliest_per_event(df, ["event_id", "event_ts", "session_id", "core_action"]).where(F.col("event_ts").isNotNull())
+    clicks = events.select("session_id", F.struct("event_ts", "event_id").alias("at"), F.lower(_trim_ws(F.col("core_action"))).alias("action"))
+    wanted = [a.strip().lower() for a in actions]
+    reached = clicks.groupBy("session_id").agg(
+        F.to_date(F.min("at.event_ts")).alias("utc_date"), F.min(F.when(F.col("action") == wanted[0], F.col("at"))).alias("at_1"))
+    reached = reached.where(F.col("at_1").isNotNull())
+    for step, action in enumerate(wanted[1:], 2):
+        before = reached.select("session_id", F.col(f"at_{step - 1}").alias("before"))
+        hits = clicks.where(F.col("action") == action).join(before, "session_id").where(F.col("at") > F.col("before"))
+        reached = reached.join(hits.groupBy("session_id").agg(F.min("at").alias(f"at_{step}")), "session_id", "left")
+    daily = reached.groupBy("utc_date").agg(F.array(*(F.count(f"at_{i + 1}") for i in range(len(wanted)))).alias("counts"))
+    steps = daily.select("utc_date", F.posexplode("counts").alias("pos", "sessions"), F.col("counts")[0].alias("first"))
+    return steps.select("utc_date", (F.col("pos") + 1).alias("step"), F.array(*map(F.lit, actions))[F.col("pos")].alias("action"),
+                        "sessions", (F.col("sessions") / F.col("first")).alias("share"))
+
+
+def masked_clicks(df: DataFrame, salt: str, k: int) -> DataFrame:
+    """Clicks without account and session ids, for people who may not see these.
+
+    Ids are hashed with ``salt``, times cut to the hour. Clicks whose locale and
+    device are shared by fewer than ``k`` accounts are left out, as they could give
+    an account away. Where a click has copies, the earliest received one counts.
+    """
+    events = earliest_per_event(df, [c for c in EVENT_COLUMNS if c not in ("datehour", "page_url", "tags", "is_logged_in")])
+    hour = F.timestamp_add("HOUR", F.hour("event_ts"), F.to_date("event_ts").cast("timestamp_ntz"))
+    masked = events.select(
+        "user_id", hash_id(F.concat(F.lit(salt), F.col("user_id").cast("string"))).alias("user_key"),
+        hash_id(F.concat(F.lit(salt), "session_id")).alias("session_key"), hour.alias("event_hour"), F.lower("property_id").alias("property_id"),
+        normalize_locale(F.col("mobile_device_locale")).alias("locale"), F.col("device.os").alias("device_os"),
+        F.col("device.model").alias("device_model"), "core_action", "page_views")
+    traits = ["locale", "device_os", "device_model"]
+    common = masked.groupBy(*traits).agg(F.count_distinct("user_id").alias("users")).where(F.col("users") >= k)
+    common = common.select(*(F.col(c).alias(f"common_{c}") for c in traits))
+    same = [F.col(c).eqNullSafe(F.col(f"common_{c}")) for c in traits]
+    return masked.join(common, same, "left_semi").drop("user_id")
+
+
 def preview(df: DataFrame, order_cols: list[str], n: int = 20) -> DataFrame:
     """The first ``n`` rows in a stated order; the schema travels with the DataFrame."""
     return df.orderBy(*order_cols).limit(n)

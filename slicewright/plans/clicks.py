@@ -326,3 +326,53 @@ SELECT cohort_date, date_diff('day', cohort_date, day)::INTEGER AS days_since, n
        count(DISTINCT user_id)::BIGINT AS users, (count(DISTINCT user_id) / n.cohort_users)::DOUBLE AS share
 FROM e JOIN c USING (user_id) JOIN n USING (cohort_date) GROUP BY cohort_date, day, n.cohort_users
 """
+
+
+def session_funnel_daily(spark: SparkSession, tables_dir: str, actions: tuple[str, ...] = ("view", "click", "purchase")) -> DataFrame:
+    """How many of each day's sessions get from viewing to clicking to buying."""
+    return C.session_funnel(_events(spark, tables_dir), list(actions))
+
+
+SESSION_FUNNEL_SQL = r"""
+WITH c AS (
+  SELECT session_id, event_ts, event_id, lower(regexp_replace(core_action, '^\s+|\s+$', '', 'g')) AS action FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_ts) AS rn FROM webclick_events
+  ) WHERE rn = 1 AND event_ts IS NOT NULL
+), d AS (SELECT session_id, min(event_ts)::DATE AS utc_date FROM c GROUP BY 1
+), s1 AS (
+  SELECT * FROM c WHERE action = 'view' QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY event_ts, event_id) = 1
+), s2 AS (
+  SELECT c.* FROM c JOIN s1 p USING (session_id) WHERE c.action = 'click' AND (c.event_ts, c.event_id) > (p.event_ts, p.event_id)
+  QUALIFY row_number() OVER (PARTITION BY c.session_id ORDER BY c.event_ts, c.event_id) = 1
+), s3 AS (
+  SELECT c.* FROM c JOIN s2 p USING (session_id) WHERE c.action = 'purchase' AND (c.event_ts, c.event_id) > (p.event_ts, p.event_id)
+  QUALIFY row_number() OVER (PARTITION BY c.session_id ORDER BY c.event_ts, c.event_id) = 1
+), n AS (
+  SELECT utc_date, count(s1.session_id) AS n1, count(s2.session_id) AS n2, count(s3.session_id) AS n3
+  FROM d JOIN s1 USING (session_id) LEFT JOIN s2 USING (session_id) LEFT JOIN s3 USING (session_id) GROUP BY 1
+)
+SELECT utc_date, 1 AS step, 'view' AS action, n1 AS sessions, 1.0::DOUBLE AS share FROM n
+UNION ALL SELECT utc_date, 2, 'click', n2, n2 / n1 FROM n
+UNION ALL SELECT utc_date, 3, 'purchase', n3, n3 / n1 FROM n
+"""
+
+
+def clicks_masked_release(spark: SparkSession, tables_dir: str, salt: str = "release", k: int = 5) -> DataFrame:
+    """Real clicks as testers may see them: hashed ids and no rare devices."""
+    return C.masked_clicks(_events(spark, tables_dir), salt, k)
+
+
+MASKED_RELEASE_SQL = r"""
+WITH e AS (
+  SELECT *, replace(regexp_replace(mobile_device_locale, '^\s+|\s+$', '', 'g'), '_', '-') AS t FROM webclick_events
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_ts) = 1
+), m AS (
+  SELECT user_id, substr(sha256('release' || user_id), 51, 14) AS user_key, substr(sha256('release' || session_id), 51, 14) AS session_key,
+         date_trunc('hour', event_ts) AS event_hour, lower(property_id) AS property_id,
+         CASE WHEN t != '' THEN array_to_string(list_transform(string_split(t, '-'), lambda x, i: CASE WHEN i = 1 THEN lower(x)
+           WHEN i = 2 AND length(x) = 2 THEN upper(x) ELSE x END), '-') END AS locale,
+         device.os AS device_os, device.model AS device_model, core_action, page_views FROM e
+), g AS (SELECT locale, device_os, device_model FROM m GROUP BY ALL HAVING count(DISTINCT user_id) >= 5)
+SELECT m.* EXCLUDE (user_id) FROM m SEMI JOIN g ON m.locale IS NOT DISTINCT FROM g.locale
+  AND m.device_os IS NOT DISTINCT FROM g.device_os AND m.device_model IS NOT DISTINCT FROM g.device_model
+"""

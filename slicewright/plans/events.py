@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from ..operators import clicks as C
 from ..operators import sinks
 from ..session import read_table, scratch_path
+from ..sources.lookups import look_up, write_for_lookups
 from .clicks import CLEAN_EVENTS_SQL
 from .convert import orc_schema, read_orc
 
@@ -228,3 +229,25 @@ WITH u AS (SELECT user_id FROM webclick_events WHERE user_id IS NOT NULL GROUP B
 SELECT datehour, (count(*) - count(u.user_id))::BIGINT AS rows_kept, count(u.user_id)::BIGINT AS rows_removed
 FROM webclick_events e LEFT JOIN u ON e.user_id = u.user_id GROUP BY datehour
 """
+
+
+def clicks_lookup(spark: SparkSession, tables_dir: str, events: list[int] | None = None, users: list[int] | None = None) -> DataFrame:
+    """Write all clicks for lookups by event and by account, and fetch those of the
+    given ones. By default these are the first and the last event and the account
+    with the fewest clicks."""
+    clicks = read_table(spark, tables_dir, "webclick_events")
+    if events is None:
+        events = list(clicks.agg(F.min("event_id"), F.max("event_id")).first())
+    if users is None:
+        counts = clicks.where(F.col("user_id").isNotNull()).groupBy("user_id").count()
+        users = [r.user_id for r in counts.orderBy("count", "user_id").limit(1).collect()]
+    path = scratch_path(spark, "clicks-for-lookups")
+    write_for_lookups(clicks, path, ["event_id", "user_id"])
+    return look_up(spark, path, {"event_id": events, "user_id": users})
+
+
+CLICKS_LOOKUP_SQL = """
+SELECT * FROM webclick_events
+WHERE event_id IN (SELECT min(event_id) FROM webclick_events UNION ALL SELECT max(event_id) FROM webclick_events)
+   OR coalesce(user_id = (SELECT user_id FROM webclick_events WHERE user_id IS NOT NULL GROUP BY user_id ORDER BY count(*), user_id LIMIT 1), false)
+"""

@@ -10,6 +10,9 @@ from slicewright.sources.specs import load_spec, spec_from_values
 CASES = [
     (clicks.property_flow, clicks.PROPERTY_FLOW_SQL),
     (clicks.user_retention_daily, clicks.USER_RETENTION_SQL),
+    (clicks.session_funnel_daily, clicks.SESSION_FUNNEL_SQL),
+    (clicks.clicks_masked_release, clicks.MASKED_RELEASE_SQL),
+    (events.clicks_lookup, events.CLICKS_LOOKUP_SQL),
     (events.ingest_reconcile_hourly, events.INGEST_RECONCILE_SQL),
     (staged.staged_id_repair, staged.STAGED_ID_REPAIR_SQL),
 ]
