@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import read_table
 
-# Identifier and sentence, in the normal form that marked_text() gives, without marks.
+# Identifier and sentence, in the normal form that marked_text() gives, without marks. A * stands for a name of up to twelve words.
 SENTENCES = {
     "apache-2.0-ref": ["licensed under the apache license version 2.0",
                        "licensed under the apache license version 2.0 the license",
@@ -35,17 +35,20 @@ SENTENCES = {
     "no-liability": ["in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software"],
     "gpl-3-ref": ["this work is licensed under the gnu general public license version 3",
                   "licensed under the gnu general public license version 3"],
-    "gpl-free": ["this program is free software you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
-    "gpl-2-free": ["this program is free software you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"],
-    "gpl-no-warranty": ["this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"],
-    "gpl-see": ["see the gnu general public license for more details"],
     "cc-by-nc-4.0-ref": ["licensed under cc by-nc 4.0", "this work is licensed under cc by-nc 4.0"],
     "cc-by-4.0-ref": ["licensed under cc by 4.0", "this work is licensed under a creative commons attribution 4.0 international license"],
     "cc-by-sa-4.0-ref": ["licensed under cc by-sa 4.0", "this work is licensed under a creative commons attribution-sharealike 4.0 international license"],
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
     "bsd-binary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"],
-    "bsd-endorse": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "bsd-endorse": ["neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+                    "neither the names of * nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+                    "neither the name of * nor the names of contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+                    "the name of * may not be used to endorse or promote products derived from this software without specific prior written permission"],
+    "isc-title": ["isc license", "the isc license"],
+    "isc-grant": ["permission to use copy modify and/or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+                  "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"],
+    "0bsd-grant": ["permission to use copy modify and/or distribute this software for any purpose with or without fee is hereby granted"],
     "mpl-2.0-ref": ["this source code form is subject to the terms of the mozilla public license v 2.0"],
     "mpl-2.0-title": ["mozilla public license version 2.0"],
     "apache-2.0-title": ["apache license version 2.0 january 2004", "apache license version 2.0 january 2004 http www.apache.org/licenses"],
@@ -54,21 +57,40 @@ SENTENCES = {
     "lgpl-2.1-title": ["gnu lesser general public license version 2.1 february 1999"],
     "lgpl-3-title": ["gnu lesser general public license version 3 29 june 2007"],
     "fsf-verbatim": ["everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed"],
+    "agpl-3-title": ["gnu affero general public license version 3 19 november 2007"],
     "unlicense": ["this is free and unencumbered software released into the public domain"],
 }
+# The notices that programs carry under the GNU licences differ in the licence's name, its version and what they call the program.
+GNU_LICENSES = {"gpl": ("general", ["2", "3"]), "lgpl": ("lesser general", ["2.1", "3"]), "agpl": ("affero general", ["3"])}
+_PROGRAMS = ["program", "library", "software", "file"]
+_FREE = "this {} is free software you can redistribute it and/or modify it under the terms of the gnu {} public license"
+SENTENCES["gnu-no-warranty"] = [
+    f"this {p} is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"
+    for p in _PROGRAMS]
+for _short, (_name, _versions) in GNU_LICENSES.items():
+    SENTENCES[f"{_short}-see"] = [f"see the gnu {_name} public license for more details"]
+    for _v in _versions:
+        SENTENCES[f"{_short}-{_v}-free"] = [
+            f"{_FREE.format(p, _name)} as published by the free software foundation either version {_v} of the license or at your option any later version"
+            for p in _PROGRAMS]
+        SENTENCES[f"{_short}-{_v}-only"] = [
+            f"{_FREE.format(p, _name)} version {_v} as published by the free software foundation" for p in _PROGRAMS]
+
 # Licence and the identifiers that state it, in order. Earlier rules go first.
 RULES = [
     # Whole texts of the GPL end with the notice to put into programs, which says no more about the licence.
-    ("GPL-3.0-only", ["gpl-3-title", "fsf-verbatim", "gpl-free", "gpl-no-warranty", "gpl-see"]),
-    ("GPL-2.0-only", ["gpl-2-title", "fsf-verbatim", "gpl-2-free", "gpl-no-warranty", "gpl-see"]),
+    ("GPL-3.0-only", ["gpl-3-title", "fsf-verbatim", "gpl-3-free", "gnu-no-warranty", "gpl-see"]),
+    ("GPL-2.0-only", ["gpl-2-title", "fsf-verbatim", "gpl-2-free", "gnu-no-warranty", "gpl-see"]),
+    ("AGPL-3.0-only", ["agpl-3-title", "fsf-verbatim", "agpl-3-free", "gnu-no-warranty", "agpl-see"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-title", "fsf-verbatim", "lgpl-2.1-free", "gnu-no-warranty", "lgpl-see"]),
     ("MIT", ["mit-grant", "mit-notice", "as-is", "no-liability"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-2.0-ref", "apache-compliance", "apache-copy", "apache-as-is", "apache-see"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-no-warranty", "gpl-see"]),
-    ("GPL-2.0-or-later", ["gpl-2-free", "gpl-no-warranty", "gpl-see"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-2.0-or-later", ["gpl-2-free"]),
+    ("ISC", ["isc-title", "isc-grant"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-title"]),
+    ("0BSD", ["0bsd-grant"]),
     ("GPL-3.0-only", ["gpl-3-ref"]),
     ("Apache-2.0", ["apache-2.0-ref"]),
     ("MIT", ["mit-ref"]),
@@ -81,10 +103,20 @@ RULES = [
     ("Apache-2.0", ["apache-2.0-title"]),
     ("GPL-3.0-only", ["gpl-3-title"]),
     ("GPL-2.0-only", ["gpl-2-title"]),
+    ("AGPL-3.0-only", ["agpl-3-title"]),
     ("LGPL-3.0-only", ["lgpl-3-title"]),
     ("LGPL-2.1-only", ["lgpl-2.1-title"]),
     ("Unlicense", ["unlicense"]),
 ]
+for _short, (_, _versions) in GNU_LICENSES.items():
+    for _v in _versions:
+        _licence = f"{_short.upper()}-{_v if '.' in _v else _v + '.0'}"
+        RULES += [(f"{_licence}-or-later", [f"{_short}-{_v}-free"]), (f"{_licence}-only", [f"{_short}-{_v}-only"])]
+# Licences named by their SPDX identifiers, the older ones without "only" and with a plus sign included.
+SPDX_NAMES = {name.lower(): name for name, _ in RULES}
+SPDX_NAMES |= {name.lower().removesuffix("-only"): name for name, _ in RULES if name.endswith("-only")}
+SPDX_NAMES |= {name.lower().removesuffix("-or-later") + "+": name for name, _ in RULES if name.endswith("-or-later")}
+RULES += [(name, [f"spdx-{name.lower()}"]) for name in dict.fromkeys(SPDX_NAMES.values())]
 # Every known sentence has one of these, so other texts are passed over.
 _HINT = r"(?i)licen[sc]e|permission|copyright|redistribut|warrant|free software|unencumbered"
 # A sentence ends at a blank line, or at a mark with white space after it, but for the one in "v. 2.0".
@@ -107,21 +139,40 @@ def marked_text(text: Column) -> Column:
 def _known_sentences() -> str:
     """A pattern for all known sentences, the longest first, each from mark to mark and whole or in parts."""
     forms = sorted((form for forms in SENTENCES.values() for form in forms), key=len, reverse=True)
-    return r"(?<=[\x01\x02] )(" + "|".join(r"[ \x02]+".join(map(re.escape, form.split())) for form in forms) + r")(?= [\x01\x02])"
+    # Names may hold full stops, which look like ends of sentences.
+    name = r"[^ \x01\x02]+(?:[ \x01\x02]+[^ \x01\x02]+){0,11}?[\x01 ]*"
+    words = lambda form: r"[ \x02]+".join(name if w == "*" else re.escape(w) for w in form.split())
+    return r"(?<=[\x01\x02] )(" + "|".join(map(words, forms)) + r")(?= [\x01\x02])"
+
+
+def _without_name(sentence: Column) -> Column:
+    """A sentence with a * in place of the name, as in the table of known ones."""
+    for before, after in sorted({tuple(form.split("*")) for forms in SENTENCES.values() for form in forms if "*" in form}):
+        sentence = F.regexp_replace(sentence, f"^{before}.*{after}$", f"{before}*{after}")
+    return sentence
+
+
+def _spdx_names(text: Column) -> Column:
+    """Identifiers of the known licences in the text's SPDX lines."""
+    lines = F.regexp_extract_all(text, F.lit(r"(?i)SPDX-License-Identifier:[ \t]*([^\r\n]*)"), F.lit(1))
+    names = F.flatten(F.transform(lines, lambda line: F.split(F.lower(line), r"[^\p{L}\p{N}.+-]+")))
+    known = F.create_map(*(F.lit(x) for short, name in SPDX_NAMES.items() for x in (short, f"spdx-{name.lower()}")))
+    return F.filter(F.transform(names, lambda name: F.try_element_at(known, name)), lambda name: name.isNotNull())
 
 
 def find_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``licenses`` and ``sentences`` for every row of ``df``.
 
-    ``sentences`` has the identifiers of the known sentences in text order,
-    ``licenses`` the licences whose rules they meet, each once, in rule order. A
+    ``sentences`` has the identifiers of the known sentences in text order and then
+    those of the licences named in SPDX lines, ``licenses`` the licences whose rules they meet, each once, in rule order. A
     text without any has two empty lists, and so has a null one. Repeated rows
     each get a row; an empty table gives none. Other columns are not read.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
     sentences = F.regexp_extract_all(marked_text(text), F.lit(_known_sentences()), F.lit(1))
-    names = F.transform(sentences, lambda s: F.element_at(known, F.regexp_replace(s, r"[ \x02]+", " ")))
+    names = F.transform(sentences, lambda s: F.element_at(known, _without_name(F.regexp_replace(s, r"[ \x01\x02]+", " "))))
+    names = F.concat(names, _spdx_names(text))
     none = F.array().cast("array<string>")
     found = df.select(F.col(id_col).alias("doc_id"), F.when(text.rlike(_HINT), names).otherwise(none).alias("sentences"))
 

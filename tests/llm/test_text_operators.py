@@ -331,3 +331,51 @@ def test_nearest(spark):
     assert [tuple(r) for r in nearest.quantized(odd).collect()] == [(4, [128, -1])]
     assert nearest.top_products(nearest.quantized(odd), F.col("vec_id") % 2 == 0).count() == 0
     assert nearest.top_products(nearest.quantized(odd.limit(0)), F.lit(True)).count() == 0
+
+
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+AND FITNESS.
+"""
+
+
+def test_licenses_with_names_and_short_forms(spark):
+    # The organisations are made up for the test.
+    lesser = GPL_NOTICE.replace("program", "library").replace("GNU General", "GNU Lesser General")
+    texts = {
+        BSD_TEXT: ["BSD-2-Clause"],
+        **{BSD_TEXT + BSD_NAMES.format(name): ["BSD-3-Clause"] for name in (
+            "the copyright holder", "Example Inc.", "the Example Institute of Long Names, Ltd.", "Example")},
+        lesser.format(";", ";", "2.1"): ["LGPL-2.1-or-later"],
+        lesser.format(":", ",", 3): ["LGPL-3.0-or-later"],
+        GPL_NOTICE.replace("GNU General", "GNU Affero General").format(":", ",", 3): ["AGPL-3.0-or-later"],
+        "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\n"
+        "published by the Free Software Foundation.": ["GPL-2.0-only"],
+        ISC_TEXT: ["ISC"], "ISC License\n\nCopyright (c) 2020, Example\n\n" + ISC_TEXT: ["ISC"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0+ OR Apache-2.0) */": ["Apache-2.0", "GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: LicenseRef-Own": [],
+        "Neither the name of the rose nor a license.": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: sorted(r.licenses) for r in licenses.find_licenses(rows).collect()}
+    assert got == dict(enumerate(texts.values()))
