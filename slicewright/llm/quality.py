@@ -7,12 +7,13 @@ odd documents don't shape the measure that should find them, and a document is
 rejected when its Mahalanobis distance is beyond any that its group explains.
 
 Everything is column expressions and aggregates; a group of any size is only
-ever summed up, never gathered.
+ever summed up, never gathered. What is known of the groups is written before rows
+are joined with it: Spark then sees how small it is and leaves the rows in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import read_table
@@ -28,6 +29,7 @@ MAX_REPEAT_PERCENT = 30
 MIN_GROUP = 200  # smaller groups are pooled by language
 SUBSET = 0.75  # share of a group that the determinant is minimised over
 STEPS = 4
+MIN_MEDIAN = 0.5  # squared; where half a group is copies, the others aren't measured by these alone
 CUTOFF = 300.0  # squared distance, far beyond what texts of one kind reach
 
 # Name, expression and the least scale at which a difference in it counts.
@@ -135,15 +137,14 @@ def _estimates(rows: DataFrame) -> DataFrame:
 
 
 def _pooled(measured: DataFrame) -> DataFrame:
-    """Which rows each group is fitted on: its own, or for a small group those of
-    all small groups of its language; null where even these are too few."""
+    """Which rows each group is fitted on: its own, or for a small group those of all
+    small groups of its language. What is too small even so is pooled over all languages."""
     sizes = measured.where("not base_failed").groupBy("group", "lang").count()
-    own = sizes.where(F.col("count") >= MIN_GROUP).select("group", F.concat(F.lit("own "), "group").alias("fitted_on"))
-    small = sizes.where(F.col("count") < MIN_GROUP)
-    pools = small.groupBy(F.to_json(F.struct("lang")).alias("pool")).agg(F.sum("count").alias("n")).where(F.col("n") >= MIN_GROUP)
-    pooled = (small.withColumn("pool", F.to_json(F.struct("lang"))).join(pools, "pool")
-              .select("group", F.concat(F.lit("pool "), "pool").alias("fitted_on")))
-    return own.unionByName(pooled)
+    own = F.col("count") >= MIN_GROUP
+    pool = F.sum(F.when(~own, F.col("count"))).over(Window.partitionBy("lang"))
+    fitted_on = (F.when(own, F.concat(F.lit("own "), "group")).when(pool >= MIN_GROUP, F.concat(F.lit("pool "), F.to_json(F.struct("lang"))))
+                 .otherwise("rest"))
+    return written(sizes.select("group", fitted_on.alias("fitted_on")), "quality-groups")
 
 
 def judge_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -153,9 +154,9 @@ def judge_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``base_failed``, ``distance`` and ``kept``.
 
     Null and empty texts have no words and fail the base rule. Null languages and
-    sources form groups of their own. Documents of groups too small to measure,
-    even together, are judged by the base rule alone. Repeated rows each get a
-    row; an empty table gives none.
+    sources form groups of their own. Every document that passes the base rule has a
+    distance; the others have none. Repeated rows each get a row; an empty table
+    gives none.
     """
     share = lambda c: F.col(f"stats.{c}")
     base = text_statistics(df.select(
@@ -174,10 +175,10 @@ def judge_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = grouped.where("fitted_on is not null and x is not null")
     spread = rows.groupBy("fitted_on").agg(*(
         F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(_P)))
-    spread = spread.select(
+    spread = written(spread.select(
         "fitted_on", F.array(*(F.col(f"q{i}")[1] for i in range(_P))).alias("median"),
         F.array(*(F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(least))
-                  for i, (_, least) in enumerate(STATISTICS.values()))).alias("scale"))
+                  for i, (_, least) in enumerate(STATISTICS.values()))).alias("scale")), "spreads")
     grouped = written(grouped.join(spread, "fitted_on", "left").withColumn(
         "z", F.when(F.col("median").isNotNull() & F.col("x").isNotNull(),
                     F.array(*((F.col("x")[i] - F.col("median")[i]) / F.col("scale")[i] for i in range(_P)))))
@@ -198,16 +199,16 @@ def _smallest_determinant(rows: DataFrame) -> DataFrame:
     one that ends with the smaller determinant counts."""
     norm = sum((F.pow(F.col("z")[i], F.lit(2.0)) for i in range(_P)), F.lit(0.0))
     both = rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
-    near = rows.groupBy("fitted_on").agg(F.percentile_approx(norm, SUBSET, 1000).alias("limit"))
+    near = written(rows.groupBy("fitted_on").agg(F.percentile_approx(norm, SUBSET, 1000).alias("limit")), "limits")
     estimates = _estimates(both.join(near, "fitted_on").where((F.col("start") == 1) | (norm <= F.col("limit"))))
     distance = _distance(F.col("z"), F.col("centre"), F.col("inverse"))
     for _ in range(STEPS):
         measured = both.join(estimates, ["fitted_on", "start"]).select("fitted_on", "start", "z", distance.alias("d"))
-        limits = measured.groupBy("fitted_on", "start").agg(F.percentile_approx("d", SUBSET, 1000).alias("limit"))
+        limits = written(measured.groupBy("fitted_on", "start").agg(F.percentile_approx("d", SUBSET, 1000).alias("limit")), "limits")
         estimates = _estimates(measured.join(limits, ["fitted_on", "start"]).where("d <= limit"))
     best = estimates.groupBy("fitted_on").agg(
         F.min_by(F.struct("centre", "inverse"), F.struct(F.element_at("inverse", -1), "start")).alias("e")).select("fitted_on", "e.*")
-    median = F.greatest(F.percentile_approx(distance, 0.5, 1000), F.lit(1e-9))
+    median = F.greatest(F.percentile_approx(distance, 0.5, 1000), F.lit(MIN_MEDIAN))
     usual = _P * (1 - 2 / (9 * _P)) ** 3  # median of the chi-squared distribution
     stretch = rows.join(best, "fitted_on").groupBy("fitted_on").agg((F.lit(usual) / median).alias("stretch"))
     return written(best.join(stretch, "fitted_on"), "robust-estimates")

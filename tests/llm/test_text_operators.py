@@ -106,6 +106,45 @@ def test_quality_rejects_an_outlier(spark):
     assert not got.pop(999) and all(got.values())
 
 
+def plain_distances(texts):
+    """Robust distances of texts without repeated words or lines, by the textbook steps."""
+    def at(share, values):
+        return np.sort(values, axis=0)[int(np.ceil(share * len(values))) - 1]
+
+    bags = [t.split() for t in texts]
+    x = np.array([[np.log(len(b)), np.log(len("".join(b)) / len(b)), np.log(len(set(b))), np.sqrt(t.count("|") / len("".join(b))), 0, 0]
+                  for t, b in zip(texts, bags)])
+    z = (x - at(0.5, x)) / np.maximum((at(0.75, x) - at(0.25, x)) / 1.349, [least for _, least in quality.STATISTICS.values()])
+    norm = (z ** 2).sum(axis=1)
+    ends = []
+    for subset in (z[norm <= at(quality.SUBSET, norm)], z):
+        for step in range(quality.STEPS + 1):
+            centre, cov = subset.mean(axis=0), np.cov(subset.T, bias=True) + 0.25 * np.eye(6)
+            d = np.einsum("ni,ij,nj->n", z - centre, np.linalg.inv(cov), z - centre)
+            subset = z[d <= at(quality.SUBSET, d)]
+        ends.append((np.linalg.slogdet(cov)[1], d))
+    d = min(ends, key=lambda e: e[0])[1]
+    return d * 6 * (1 - 2 / 54) ** 3 / max(at(0.5, d), quality.MIN_MEDIAN)
+
+
+def test_quality_measures_every_document(spark):
+    rng = random.Random(5)
+    sizes = {("en", "s"): 260, ("de", None): 30, (None, "t"): 12}
+    rows = []
+    for (lang, source), n in sizes.items():
+        for _ in range(n):
+            text = " ".join(words(rng, rng.randint(40, 300))) + " |" * rng.choice([0, 0, 0, 1, 3])
+            rows.append((len(rows), text, lang, source))
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    got = {r.doc_id: r for r in found.collect()}
+    texts = [r[1] for r in rows]
+    want = np.concatenate([plain_distances(texts[:260]), plain_distances(texts[260:])])
+    assert not any(r.base_failed or r.n_repeat_words for r in got.values())
+    assert np.allclose([got[i].distance for i in range(len(rows))], want)
+    assert [got[i].kept for i in range(len(rows))] == list(want <= quality.CUTOFF)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+
+
 def test_inverse_matches_numpy(spark):
     a = np.random.default_rng(3).normal(size=(6, 9))
     cov = a @ a.T
