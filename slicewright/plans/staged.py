@@ -132,14 +132,12 @@ FROM s JOIN (
 def slice_skew(df: DataFrame, key: str = "sob") -> DataFrame:
     """Rows per slice, share of all rows and ratio to the mean slice size."""
     per = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    # The window runs over the aggregated table: one row per slice.
-    everything = Window.partitionBy()
-    total = F.sum("rows").over(everything)
-    slices = F.count(F.lit(1)).over(everything)
-    return per.select(
+    # One row, so that slices stay spread over tasks however many there are.
+    totals = per.agg(F.sum("rows").alias("total"), F.count(F.lit(1)).alias("slices"))
+    return per.join(F.broadcast(totals)).select(
         key, "rows",
-        (F.col("rows") / total).cast("double").alias("share"),
-        (F.col("rows") / (total / slices)).cast("double").alias("ratio_to_mean"),
+        (F.col("rows") / F.col("total")).cast("double").alias("share"),
+        (F.col("rows") / (F.col("total") / F.col("slices"))).cast("double").alias("ratio_to_mean"),
     )
 
 
