@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.generators import hash_id
 from ..functions.timestamps import micros_between
-from ..session import checkpoint_root
 
 # Dimension tables up to this many rows and bytes are broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -229,39 +228,27 @@ def sessionize(clicks: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -
     limit. Equal timestamps always share a session.
     """
     gap = gap_minutes * 60 * 1_000_000
-    checkpoint_root(clicks.sparkSession)
     c = clicks.select("user_id", "event_ts", "property_id", F.date_trunc(bucket, "event_ts").alias("_b"))
     w = Window.partitionBy("user_id", "_b").orderBy("event_ts")
     prev = F.lag("event_ts").over(w)
     starts = F.when(prev.isNull() | (micros_between(prev, F.col("event_ts")) > gap), 1).otherwise(0)
-    # Materialized once: the partial sessions and the property pairs both read it.
-    c = c.withColumn("_new", starts).withColumn(
-        "_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).drop("_new").checkpoint(eager=True)
-    local = c.groupBy("user_id", "_b", "_local").agg(
-        F.min("event_ts").alias("_start"), F.max("event_ts").alias("_end"), F.count(F.lit(1)).alias("_clicks")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A partial session lists its properties: no more than there are.
+    partial = c.withColumn("_new", starts).withColumn("_local", F.sum("_new").over(so_far)).groupBy("user_id", "_b", "_local").agg(
+        F.min("event_ts").alias("_start"), F.max("event_ts").alias("_end"), F.count(F.lit(1)).alias("_clicks"),
+        F.collect_set("property_id").alias("_properties"),
     )
     wu = Window.partitionBy("user_id").orderBy("_start")
     prev_end = F.lag("_end").over(wu)
-    local = local.withColumn(
-        "_g_new",
-        F.when(prev_end.isNull() | (micros_between(prev_end, F.col("_start")) > gap), 1).otherwise(0),
-    ).withColumn("_g", F.sum("_g_new").over(wu.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    mapping = local.withColumn(
-        "session_start", F.min("_start").over(Window.partitionBy("user_id", "_g"))
-    ).select("user_id", "_b", "_local", "session_start", "_start", "_end", "_clicks")
-    sessions = mapping.groupBy("user_id", "session_start").agg(
-        F.max("_end").alias("session_end"), F.sum("_clicks").cast("long").alias("clicks")
-    )
-    pairs = c.where(F.col("property_id").isNotNull()).select("user_id", "_b", "_local", "property_id").distinct()
-    props = (
-        pairs.join(mapping.select("user_id", "_b", "_local", "session_start"), ["user_id", "_b", "_local"])
-        .groupBy("user_id", "session_start")
-        .agg(F.count_distinct("property_id").alias("properties"))
-    )
-    return sessions.join(props, ["user_id", "session_start"], "left").select(
-        "user_id", "session_start", "session_end", "clicks",
-        F.coalesce(F.col("properties"), F.lit(0)).cast("long").alias("properties"),
+    # The start of a session, carried on to the partial sessions that continue it.
+    begins = F.when(prev_end.isNull() | (micros_between(prev_end, F.col("_start")) > gap), F.col("_start"))
+    placed = partial.withColumn("_begins", begins).withColumn(
+        "session_start", F.last("_begins", ignorenulls=True).over(wu.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    each = placed.select("user_id", "session_start", "_end", "_clicks", F.posexplode_outer("_properties").alias("_at", "_property"))
+    return each.groupBy("user_id", "session_start").agg(
+        F.max("_end").alias("session_end"),
+        F.sum(F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_clicks"))).cast("long").alias("clicks"),
+        F.count_distinct("_property").alias("properties"),
     )
 
 

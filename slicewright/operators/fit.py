@@ -30,6 +30,8 @@ from .indexing import with_running_offset
 
 # Fitted columns with at most this many bucket entries are broadcast.
 BROADCAST_MAX_ENTRIES = 2_000_000
+# Buckets that are listed at once for a value that spans more of them.
+BUCKETS_PER_RUN = 10_000
 
 
 @dataclass
@@ -79,11 +81,13 @@ def fit_table(df: DataFrame) -> FittedTable:
     starts = df.sparkSession.createDataFrame(widths, "_sw_c int, _sw_start long, _sw_w long")
     lo = F.col("_sw_at") - F.col("_sw_start")
     hi = lo + F.col("_sw_n")
-    table = placed.join(F.broadcast(starts), "_sw_c").select(
-        "_sw_c", "_sw_j", lo.alias("_sw_lo"), hi.alias("_sw_hi"),
-        F.explode(F.sequence(F.floor(lo / F.col("_sw_w")).cast("long"),
-                             F.floor((hi - 1) / F.col("_sw_w")).cast("long"))).alias("_sw_bucket"),
-    ).checkpoint(eager=True)
+    # A hot value can touch most buckets of its column. They are listed in runs, so no row holds them all.
+    runs = placed.join(F.broadcast(starts), "_sw_c").select(
+        "_sw_c", "_sw_j", lo.alias("_sw_lo"), hi.alias("_sw_hi"), F.floor((hi - 1) / F.col("_sw_w")).cast("long").alias("_sw_last"),
+        F.explode(F.expr(f"sequence(floor((_sw_at - _sw_start) / _sw_w), floor((_sw_at - _sw_start + _sw_n - 1) / _sw_w), {BUCKETS_PER_RUN}L)")).alias("_sw_first"),
+    )
+    run = F.sequence("_sw_first", F.least(F.col("_sw_first") + (BUCKETS_PER_RUN - 1), F.col("_sw_last")))
+    table = runs.select("_sw_c", "_sw_j", "_sw_lo", "_sw_hi", F.explode(run).alias("_sw_bucket")).checkpoint(eager=True)
     return FittedTable(columns, table)
 
 

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import scratch_path
-
 CORRUPT = "corrupt_record"
 
 
@@ -43,20 +41,41 @@ def _data_lines(spark: SparkSession, path: str, header: bool) -> tuple[list[str]
     return names, lines.where(~is_header)
 
 
+_TIME = r"[ T]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?"
+# The types a column may get, narrowest first, and how their values are written.
+INFERRED_TYPES = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Inf(inity)?",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": rf"\d{{4}}-\d\d-\d\d({_TIME})?",
+    "boolean": r"(?i)true|false",
+}
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header line per file and types inferred over all files.
 
     Quoted fields lose their quotes, doubled quotes become one, empty fields are
-    null and leading spaces stay part of the value, also before a quote. The
-    lines are written once with those spaces inside the quotes; Spark's reader
-    then infers the types from them.
+    null and leading spaces stay part of the value, also before a quote. A column
+    gets the first of ``INFERRED_TYPES`` that all its values fit, and stays text
+    if there is none or if it has no values. One pass over the lines checks all
+    columns and types; nothing is written.
     """
     names, lines = _data_lines(spark, path, header=True)
-    if not names or lines.isEmpty():
-        return spark.createDataFrame([], T.StructType([T.StructField(n, T.StringType()) for n in names]))
-    tidy = scratch_path(spark, "csv-lines")
-    lines.select(F.regexp_replace("value", r'^( +)"', '"$1')).write.text(tidy)
-    return spark.read.options(**_OPTIONS).option("inferSchema", "true").csv(tidy).toDF(*names)
+    if not names:
+        return spark.createDataFrame([], T.StructType([]))
+    texts = [f"c{i}" for i in range(len(names))]
+    fields = lines.select(_fields(F.col("value"), T.StructType([T.StructField(c, T.StringType()) for c in texts])).alias("row"))
+    fields = fields.select(*(F.when(F.col("row")[c] != "", F.col("row")[c]).alias(c) for c in texts))
+
+    def fits(column: str, type_name: str):
+        value = F.col(column)
+        return F.every(F.when(value.isNotNull(), value.rlike(f"^({INFERRED_TYPES[type_name]})$") & value.try_cast(type_name).isNotNull()))
+
+    found = fields.agg(*(fits(c, t).alias(f"{c} {t}") for c in texts for t in INFERRED_TYPES)).first()
+    types = [next((t for t in INFERRED_TYPES if found[f"{c} {t}"]), "string") for c in texts]
+    return fields.select(*(F.col(c).cast(t).alias(name) for c, t, name in zip(texts, types, names)))
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,

@@ -212,6 +212,22 @@ def test_space_before_a_quoted_field(spark, workdir):
     assert sorted(map(tuple, df.collect())) == [(' Rise, "Deluxe"', 2001, 1.25), ("A, b", None, 2.0), ("Plain", 1999, 0.5)]
 
 
+def test_csv_types_fit_all_values(spark, workdir):
+    from slicewright.sources import delimited
+
+    path = write_lines(f"{workdir}/kinds", [
+        "whole,big,number,day,time,flag,mixed,spaced,none",
+        "1,3000000000,1e3,2026-01-02,2026-01-02,true,12, 7,",
+        "-2,5,.5,2026-02-03,2026-02-03T04:05:06Z,FALSE,tbd,8,",
+        "007,6,,2026-02-04,2026-02-03 04:05:06.5,,13,9,"])
+    df = delimited.read_csv_inferred(spark, path)
+    assert [t for _, t in df.dtypes] == ["int", "bigint", "double", "date", "timestamp", "boolean", "string", "string", "string"]
+    assert sorted((r.whole, r.big, r.number, r.flag, r.mixed, r.spaced, r.none) for r in df.collect()) == [
+        (-2, 5, 0.5, False, "tbd", "8", None), (1, 3000000000, 1000.0, True, "12", " 7", None), (7, 6, None, None, "13", "9", None)]
+    header_only = delimited.read_csv_inferred(spark, write_lines(f"{workdir}/header", ["a,b"]))
+    assert header_only.dtypes == [("a", "string"), ("b", "string")] and header_only.isEmpty()
+
+
 def test_corrupt_lines_show_whatever_is_selected(spark, workdir):
     from slicewright.sources import delimited
 
