@@ -3,9 +3,15 @@
 Every vector belongs to the cell of the pivot it makes the smallest angle with.
 A cell is summed up by its widest angle and its shortest and longest vector,
 which bound the product of any query with any vector in it. A query's own bound
-is its k-th best product among a bounded sample. Cells that can't reach the bound
-of any query in a block aren't sent to that block; the others are, in parts of
-bounded size, and each part is solved by one matrix product.
+is its k-th best product among a bounded sample, and it needs only the cells that
+can reach this bound.
+
+Queries of one cell go together, and so do cells of queries that need much the
+same data, as it is then sent once. Each such block gets the cells that its
+queries need and no others, in parts of bounded size, and each part is solved by
+one matrix product. How much this saves depends on the vectors: those in tight
+clusters meet few others, while for vectors in random directions of many
+dimensions hardly any cell can be ruled out.
 """
 
 from __future__ import annotations
@@ -26,6 +32,8 @@ PIVOTS = 64
 SAMPLE = 2_048
 BLOCK_QUERIES = 2_048
 PART_VECTORS = 16_384
+# Sending a row to one more block takes about as long as this many products.
+PRODUCTS_PER_SENT_ROW = 1_000
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,11 +65,13 @@ def top_products(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``v``, whole numbers; only vectors of equal
     length are compared. ``is_query`` is a condition on ``vec_id``. A query's own
-    id is never among its results. With fewer than ``k`` others, all are
-    returned; an empty table gives no rows.
+    id is never among its results. Of rows with the same id, the one with the
+    greatest vector counts. With fewer than ``k`` others, all are returned; an
+    empty table gives no rows.
     """
+    vectors = vectors.groupBy("vec_id").agg(F.max("v").alias("v"))
     vectors = written(vectors.withColumn("dims", F.size("v")), "vectors")
-    results = [_equally_long(vectors.where(F.col("dims") == row.dims).drop("dims"), is_query, k)
+    results = [_best(*replicated(vectors.where(F.col("dims") == row.dims).drop("dims"), is_query, k), k)
                for row in vectors.select("dims").distinct().orderBy("dims").collect()]
     if not results:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
@@ -71,7 +81,31 @@ def top_products(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
     return out
 
 
-def _equally_long(vectors: DataFrame, is_query, k: int) -> DataFrame:
+def _blocks(needed: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """The cells whose queries are solved together, given which cells each one's
+    queries need, and the queries and rows of each cell. Two join where sending
+    their common rows once saves more than their queries' products with each
+    other's rows cost."""
+    blocks = []
+    for cell in sorted(np.flatnonzero(asking), key=lambda c: -rows[needed[c]].sum()):
+        savings = []
+        for members in blocks:
+            theirs, mine = needed[members].any(axis=0), needed[cell]
+            fits = asking[members].sum() + asking[cell] <= BLOCK_QUERIES
+            extra = asking[cell] * rows[theirs & ~mine].sum() + asking[members].sum() * rows[mine & ~theirs].sum()
+            savings.append(PRODUCTS_PER_SENT_ROW * rows[theirs & mine].sum() - extra if fits else 0)
+        if savings and max(savings) > 0:
+            best = int(np.argmax(savings))
+            blocks[best] = np.append(blocks[best], cell)
+        else:
+            blocks.append(np.array([cell]))
+    return blocks
+
+
+def replicated(vectors: DataFrame, is_query, k: int) -> tuple[DataFrame, DataFrame]:
+    """The queries and the vectors that may be among their ``k`` best, both with
+    the ``block``, ``split`` and ``part`` in which they meet."""
+    spark = vectors.sparkSession
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     sample_ids, sample_rows = sample["vec_id"].to_numpy(), _matrix(sample["v"])
     pivots = sample_rows[:PIVOTS]
@@ -91,10 +125,9 @@ def _equally_long(vectors: DataFrame, is_query, k: int) -> DataFrame:
     summary = (placed.groupBy("cell").agg(F.max("angle").alias("angle"), F.min("norm").alias("low"), F.max("norm").alias("high"), F.count(F.lit(1)).alias("n"))
                .orderBy("cell").toPandas())
     cells, widest, low, high = (summary[c].to_numpy() for c in ("cell", "angle", "low", "high"))
-    parts = max(1, math.ceil(summary["n"].sum() / PART_VECTORS))
 
     def needs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The cells that may hold a result of each query."""
+        """The cells that may hold a result of a query, by the query's own cell."""
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -104,17 +137,39 @@ def _equally_long(vectors: DataFrame, is_query, k: int) -> DataFrame:
             cosine = np.cos(np.maximum(_angles(rows, pivots)[:, cells] - widest - 1e-6, 0))
             most = np.linalg.norm(rows, axis=1)[:, None] * np.where(cosine > 0, high, low) * cosine + 1e-3
             query, cell = np.nonzero(most >= least[:, None])
-            yield pa.RecordBatch.from_arrays([batch.column("block").take(pa.array(query)), pa.array(cells[cell])], names=["block", "cell"])
-
-    queries = placed.where(is_query)
-    counts = queries.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("blocks"))
-    # Queries of one cell are alike and go together; small cells share a block with their neighbours in number.
-    small = max(1, math.ceil(len(cells) * BLOCK_QUERIES / max(1, queries.count())))
-    block = F.concat_ws("-", F.floor(F.col("cell") / small), F.pmod(F.xxhash64("vec_id"), "blocks"))
-    queries = written(queries.join(F.broadcast(counts), "cell").select("vec_id", "v", block.alias("block")), "queries")
-    needed = queries.mapInArrow(needs, "block string, cell long").distinct()
-    sent = placed.join(needed, "cell").select("block", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part"), "vec_id", "v")
-    asked = queries.select("block", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part"), "vec_id", "v")
+            home = batch.column("cell").to_numpy()[query]
+            pairs = np.unique(np.stack([home, cells[cell]], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["home", "cell"])
+
+    queries = written(placed.where(is_query), "queries")
+    rows, asking = np.zeros(len(pivots), np.int64), np.zeros(len(pivots), np.int64)
+    needed = np.zeros((len(pivots), len(pivots)), bool)
+    rows[cells] = summary["n"]
+    # At most one row per pivot, and one per pair of pivots.
+    for cell, count in queries.groupBy("cell").count().collect():
+        asking[cell] = count
+    for home, cell in queries.mapInArrow(needs, "home long, cell long").distinct().collect():
+        needed[home, cell] = True
+
+    asked_in, sent_to = [], []
+    for block, members in enumerate(_blocks(needed, asking, rows)):
+        wanted = needed[members].any(axis=0)
+        splits = math.ceil(asking[members].sum() / BLOCK_QUERIES)
+        parts = max(1, math.ceil(rows[wanted].sum() / PART_VECTORS))
+        asked_in += [(int(cell), block, splits, parts) for cell in members]
+        sent_to += [(int(cell), block, splits, parts) for cell in np.flatnonzero(wanted)]
+    places = "cell long, block long, splits long, parts long"
+    one_split, one_part = (F.pmod(F.xxhash64("vec_id"), n) for n in ("splits", "parts"))
+    each_split, each_part = (F.explode(F.expr(f"sequence(0L, {n} - 1)")) for n in ("splits", "parts"))
+    asked = queries.join(F.broadcast(spark.createDataFrame(asked_in, places)), "cell").select(
+        "block", one_split.alias("split"), each_part.alias("part"), "vec_id", "v")
+    sent = placed.join(F.broadcast(spark.createDataFrame(sent_to, places)), "cell").select(
+        "block", each_split.alias("split"), one_part.alias("part"), "vec_id", "v")
+    return asked, sent
+
+
+def _best(asked: DataFrame, sent: DataFrame, k: int) -> DataFrame:
+    """The ``k`` highest products of each query with the vectors sent to it."""
 
     def solve(asking: pa.Table, data: pa.Table) -> pa.Table:
         """The best ``k`` of one part for each query of one block."""
@@ -137,7 +192,8 @@ def _equally_long(vectors: DataFrame, is_query, k: int) -> DataFrame:
             found = [query_ids[q[place < k]], ids[d[place < k]], s[place < k].astype(np.int64)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found))))
 
-    near = (asked.groupBy("block", "part").cogroup(sent.groupBy("block", "part"))
+    meeting = ["block", "split", "part"]
+    near = (asked.groupBy(*meeting).cogroup(sent.groupBy(*meeting))
             .applyInArrow(solve, "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

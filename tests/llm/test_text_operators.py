@@ -372,6 +372,38 @@ def test_nearest(spark):
     assert nearest.top_products(nearest.quantized(odd.limit(0)), F.lit(True)).count() == 0
 
 
+def best_products(rows, is_query, k):
+    """By brute force; of rows with the same id, the one with the greatest vector counts."""
+    once = {i: max(v for j, v in rows if j == i) for i in {i for i, _ in rows}}
+    ids = np.array(sorted(once))
+    matrix = np.array([once[i] for i in ids])
+    out = []
+    for q in filter(is_query, ids.tolist()):
+        scores = matrix @ np.array(once[q])
+        best = [i for i in np.lexsort((ids, -scores)) if ids[i] != q][:k]
+        out += [(q, rank, int(ids[i]), int(scores[i])) for rank, i in enumerate(best, 1)]
+    return sorted(out)
+
+
+def test_nearest_sends_only_cells_that_can_matter(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    centres = np.eye(8, dtype=int) * 100
+    rows = [(i, (centres[i % 8] + rng.integers(-3, 4, 8)).tolist()) for i in range(2400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, v array<long>")
+    # All queries lie in one cluster: the other seven stay where they are.
+    asked, sent = nearest.replicated(vectors, F.col("vec_id") % 80 == 0, 5)
+    assert asked.count() == 30 and sent.where("vec_id % 8 != 0").isEmpty() and sent.count() <= 300
+    # Queries everywhere: each cluster is sent to its own queries alone.
+    asked, sent = nearest.replicated(vectors, F.col("vec_id") % 5 == 0, 5)
+    assert sent.count() <= 2400 and sent.select("block").distinct().count() == 8
+    # Small blocks and parts, and rows that occur twice.
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 20)
+    monkeypatch.setattr(nearest, "PART_VECTORS", 70)
+    rows += rows[:100] + [(5, [0] * 8)]
+    got = nearest.top_products(spark.createDataFrame(rows, "vec_id long, v array<long>"), F.col("vec_id") % 5 == 0, 5)
+    assert sorted(map(tuple, got.collect())) == best_products(rows, lambda i: i % 5 == 0, 5)
+
+
 BSD_TEXT = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
 
