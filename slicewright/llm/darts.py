@@ -21,6 +21,7 @@ COORDINATES = 100
 BAND_ROWS = 4  # 25 bands: two texts of similarity 0.8 share none once in 500,000 times
 _CHUNK_CHARS = 3_000_000
 _MEMO_WORDS = 400_000
+_MEMO_CHARS = 40  # longer words are rare and hashed anew
 _U = np.uint64
 
 
@@ -35,7 +36,9 @@ class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
         import xxhash
 
-        self[word] = h = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        h = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        if len(word) <= _MEMO_CHARS:
+            self[word] = h
         return h
 
 

@@ -20,11 +20,12 @@ from ..session import read_table
 from .packing import read_ranks
 
 MEMO_WORDS = 300_000
+MEMO_CHARS = 40  # longer words are rare and counted anew
 _AUTOMATA: dict = {}
 
 
 class PieceCounter(dict):
-    """Word to number of pieces; the counts of recent words are remembered."""
+    """Word to number of pieces; the counts of recent short words are remembered."""
 
     def __init__(self, pieces: Iterable[bytes]):
         super().__init__()
@@ -76,9 +77,11 @@ class PieceCounter(dict):
         return pieces
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        self[word] = n = self.count(b" " + word.encode("utf-8", "surrogatepass"))
+        n = self.count(b" " + word.encode("utf-8", "surrogatepass"))
+        if len(word) <= MEMO_CHARS:
+            if len(self) >= MEMO_WORDS:
+                self.clear()
+            self[word] = n
         return n
 
 
@@ -101,8 +104,11 @@ def count_pieces(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col:
     @F.pandas_udf("n_words long, n_pieces long")
     def counts(texts: pd.Series) -> pd.DataFrame:
         pieces = piece_counter(shared.value)
-        words = [(t or "").split() for t in texts]
-        return pd.DataFrame({"n_words": [len(w) for w in words], "n_pieces": [sum(map(pieces.__getitem__, w)) for w in words]})
+        found = []
+        for text in texts:
+            words = (text or "").split()
+            found.append((len(words), sum(map(pieces.__getitem__, words))))
+        return pd.DataFrame(found, columns=["n_words", "n_pieces"])
 
     return (df.select(F.col(id_col).alias("doc_id"), counts(F.col(text_col).cast("string")).alias("n"))
             .select("doc_id", "n.n_words", "n.n_pieces"))
