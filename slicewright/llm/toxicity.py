@@ -47,10 +47,14 @@ _STATS_SCHEMA = "stem string, toxic_docs long, toxic_uses long, clean_uses long,
 
 
 class _Folds(dict):
-    """Code point to folded code point, worked out once for each."""
+    """Code point to folded code point, worked out once for each. Accents and
+    invisible characters are left out, so that neither hides a word."""
 
-    def __missing__(self, code: int) -> int:
+    def __missing__(self, code: int) -> int | None:
         c = chr(code)
+        if 0x300 <= code <= 0x36F or unicodedata.category(c) == "Cf":
+            self[code] = None
+            return None
         self[code] = out = ord(LOOK_ALIKES.get(c, c if c.isalnum() or unicodedata.combining(c) else " "))
         return out
 
@@ -61,9 +65,9 @@ _FOLDS = _Folds()
 def folded_words(text: str | None) -> list[str]:
     """The words of a text in the form in which the lexicon has them."""
     text = (text or "").lower()
-    if not text.isascii():
-        text = unicodedata.normalize("NFKC", text)
-    return text.translate(_FOLDS).split()
+    if text.isascii():
+        return text.translate(_FOLDS).split()
+    return unicodedata.normalize("NFKC", unicodedata.normalize("NFKD", text).translate(_FOLDS)).split()
 
 
 @dataclass

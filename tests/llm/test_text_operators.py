@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slicewright.llm import language_models, licenses, mixing, near_duplicates, nearest, packing, quality, token_counts, toxicity
+from slicewright.llm import darts, language_models, licenses, mixing, near_duplicates, nearest, packing, quality, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, start long, score double"
 
@@ -252,6 +252,19 @@ def test_toxicity(spark, empty):
     assert toxicity.learn_lexicon(spark.createDataFrame([], "key long, text string, toxic int")).terms == {}
 
 
+def test_accents_and_invisible_characters_hide_no_word():
+    plain = toxicity.folded_words("such a nasty word 한글")
+    assert toxicity.folded_words("such a na\u200bs\u00adty w\u00f6rd 한글") == plain
+    assert toxicity.folded_words("s\u0301uch a\ufeff n\u00e1sty word 한글") == plain and len(plain) == 5
+
+
+def test_only_short_words_are_remembered():
+    counter = token_counts.PieceCounter([bytes([b]) for b in range(256)])
+    assert counter["ab"] == 3 and counter["x" * 100_000] == 100_001 and list(counter) == ["ab"]
+    darts.weighted_shingles(["one two three four " + "y" * 100_000])
+    assert "three" in darts._WORDS and max(map(len, darts._WORDS)) < 100
+
+
 def test_longer_lexicon_entries_take_back_shorter_ones():
     lexicon = toxicity.Lexicon({"trash": 7.0, "trash can": 0.0})
     assert lexicon.weight_per_word("trash it") == 3.5 and lexicon.weight_per_word("trash can") == 0
