@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from ..functions.generators import hash_id
 from ..functions.timestamps import micros_between
+from ..session import scratch_path
 
 # Dimension tables up to this many rows and bytes are broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Ids of repeated events up to this many are sent to every task; a long and a flag each.
+BROADCAST_MAX_IDS = 5_000_000
 
 EVENT_COLUMNS = [
     "event_id", "datehour", "event_ts", "received_ts", "property_id", "user_id", "session_id",
@@ -133,6 +136,32 @@ def earliest_per_event(df: DataFrame, columns: list[str], with_copies: bool = Fa
     return out.select(*cols)
 
 
+def first_copies(df: DataFrame, columns: list[str], written: DataFrame | None = None) -> DataFrame:
+    """``columns`` of the earliest copy of each event, without events whose id is in ``written``.
+
+    Most events arrive once. Their ids alone are shuffled to find the others, and
+    only the rows of those are brought together; the rest stay where they are. With
+    too many repeated events to name to every task, all rows are brought together.
+    """
+    spark = df.sparkSession
+    ids = df.select("event_id", F.lit(1).alias("_copies"), F.lit(False).alias("_written"))
+    if written is not None:
+        ids = ids.unionByName(written.select("event_id", F.lit(0).alias("_copies"), F.lit(True).alias("_written")))
+    ids = ids.groupBy("event_id").agg(F.sum("_copies").alias("_copies"), F.bool_or("_written").alias("_written"))
+    path = scratch_path(spark, "repeated-events")
+    several = (F.col("_copies") > 1) | ((F.col("_copies") > 0) & F.col("_written"))
+    ids.where(several).select("event_id", "_written").write.parquet(path)
+    repeated = spark.read.schema(df.select("event_id", F.lit(True).alias("_written")).schema).parquet(path)
+    if repeated.count() > BROADCAST_MAX_IDS:
+        first = earliest_per_event(df, columns).select(*columns)
+        return first if written is None else first.join(written, "event_id", "left_anti").select(*columns)
+    marked = df.select(*columns).join(F.broadcast(repeated), "event_id", "left")
+    once = marked.where(F.col("event_id").isNotNull() & F.col("_written").isNull())
+    # Rows without an id match no id, and count as copies of one event.
+    again = marked.where(F.col("event_id").isNull() | ~F.col("_written"))
+    return once.select(*columns).unionByName(earliest_per_event(again, columns).select(*columns))
+
+
 def events_dedupe(df: DataFrame) -> DataFrame:
     cols = ["event_id", "received_ts", "datehour", "event_ts", "property_id", "user_id", "core_action", "page_views"]
     return earliest_per_event(df, cols, with_copies=True)

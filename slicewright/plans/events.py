@@ -35,7 +35,7 @@ def ingest_events(events: DataFrame, target: str, quarantine: str) -> None:
     replace only the hour folders they write, so a rerun does not double them."""
     good, bad = C.split_valid(events)
     sinks.overwrite_partitions(sinks.by_partition(bad, "datehour"), quarantine, ["datehour"])
-    clean = C.earliest_per_event(good, [c for c in C.EVENT_COLUMNS if c in good.columns])
+    clean = C.first_copies(good, [c for c in C.EVENT_COLUMNS if c in good.columns])
     sinks.overwrite_partitions(sinks.by_partition(clean.select(*events.columns), "datehour"), target, ["datehour"])
 
 

@@ -68,3 +68,22 @@ def test_retention_uses_only_the_earliest_copy(spark):
     clicks = spark.createDataFrame(rows, "event_id long, event_ts string, received_ts string, user_id long")
     clicks = clicks.withColumn("event_ts", F.col("event_ts").cast("timestamp_ntz")).withColumn("received_ts", F.col("received_ts").cast("timestamp_ntz"))
     assert [(str(r.cohort_date), r.days_since, r.users) for r in C.user_retention(clicks).collect()] == [("2026-06-02", 0, 1)]
+
+
+def test_only_repeated_events_are_brought_together(spark, workdir, monkeypatch):
+    rows = [(1, "2026-06-01 09:00:00", "late"), (1, "2026-06-01 08:00:00", "first"), (2, "2026-06-01 08:00:00", "once"),
+            (3, "2026-06-01 08:00:00", "written"), (4, "2026-06-01 08:00:00", "copy"), (4, "2026-06-01 08:00:00", "copy"),
+            (None, "2026-06-01 09:00:00", "no id, late"), (None, "2026-06-01 08:00:00", "no id")]
+    clicks = spark.createDataFrame(rows, "event_id long, received_ts string, page_url string")
+    clicks = clicks.withColumn("received_ts", F.col("received_ts").cast("timestamp_ntz")).withColumn("event_ts", F.col("received_ts"))
+    clicks = clicks.withColumn("datehour", F.date_format("received_ts", "yyyyMMddHH")).withColumn("property_id", F.lit("0123456789abcd"))
+    written = spark.createDataFrame([(3,), (3,), (9,), (None,)], "event_id long")
+    for most in (C.BROADCAST_MAX_IDS, 0):
+        monkeypatch.setattr(C, "BROADCAST_MAX_IDS", most)
+        kept = C.first_copies(clicks, clicks.columns, written)
+        assert sorted(r.page_url for r in kept.collect()) == ["copy", "first", "no id", "once"]
+    monkeypatch.undo()
+    earliest, seen = C.earliest_per_event, []
+    monkeypatch.setattr(C, "earliest_per_event", lambda df, *a, **k: seen.append(df.count()) or earliest(df, *a, **k))
+    events.ingest_events(clicks, f"{workdir}/clean", f"{workdir}/bad")
+    assert seen == [6] and spark.read.parquet(f"{workdir}/clean").count() == 5
