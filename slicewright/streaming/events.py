@@ -62,13 +62,11 @@ def process_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str,
     try:
         good, bad = C.split_valid(batch)
         sinks.overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"])
-        first = C.earliest_per_event(good, [c for c in C.EVENT_COLUMNS if c in good.columns])
         span = good.agg(F.min("datehour").alias("lo"), F.max("datehour").alias("hi")).first()
         if span["lo"] is None:
             return
         prior = _prior_event_ids(spark, target, batch_id, span["lo"], span["hi"], horizon_hours)
-        if prior is not None:
-            first = first.join(prior, "event_id", "left_anti")
+        first = C.first_copies(good, [c for c in C.EVENT_COLUMNS if c in good.columns], written=prior)
         out = first.select(*C.EVENT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
         sinks.overwrite_partitions(sinks.by_partition(out, "datehour"), target, ["datehour", "batch_id"])
     finally:

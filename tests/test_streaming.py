@@ -42,3 +42,20 @@ def test_word_count_stream_survives_restart(spark, data_root, workdir):
             groups.where(F.col("g") == g).select("value").write.mode("append").option("lineSep", "\n").text(src)
         SW.start_word_count(spark, src, target, cp, files_per_batch=2).awaitTermination()
     assert_same(SW.read_counts(spark, target), odd, X.WORD_COUNT_SQL)
+
+
+def test_batch_brings_together_only_repeated_and_written_events(spark, workdir, monkeypatch):
+    arrived = F.timestamp_add("MINUTE", F.col("id"), F.lit("2026-06-01 00:00:00").cast("timestamp_ntz"))
+    texts = ["session_id", "mobile_device_locale", "core_action", "page_url", "device", "tags"]
+    clicks = spark.range(100).select(
+        (F.col("id") % 90).alias("event_id"), F.date_format(arrived, "yyyyMMddHH").alias("datehour"), arrived.alias("event_ts"),
+        arrived.alias("received_ts"), F.lit("0123456789abcd").alias("property_id"), F.lit(1).alias("user_id"),
+        F.lit(True).alias("is_logged_in"), F.lit(1).alias("page_views"), *[F.lit("x").alias(c) for c in texts])
+    earliest, seen = SE.C.earliest_per_event, []
+    monkeypatch.setattr(SE.C, "earliest_per_event", lambda df, *a, **k: seen.append(df.count()) or earliest(df, *a, **k))
+    SE.process_batch(clicks, 0, f"{workdir}/out", f"{workdir}/q")
+    SE.process_batch(clicks.withColumn("event_id", F.col("event_id") + 50), 1, f"{workdir}/out", f"{workdir}/q")
+    # Ten events come twice in each batch. Of the second batch, 40 are written already.
+    assert seen[0] == 20 and seen[1] < 100
+    kept = spark.read.parquet(f"{workdir}/out")
+    assert kept.count() == kept.select("event_id").distinct().count() == 140
