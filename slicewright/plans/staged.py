@@ -183,10 +183,8 @@ def write_json_partitioned(spark: SparkSession, tables_dir: str, target: str | N
     spec = _spec(spark, tables_dir)
     staged = _staged(spark, tables_dir)
     target = target or scratch_path(spark, "json")
-    spark_n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tiebreak = F.xxhash64(*[F.col(c) for c in staged.columns])
-    clustered = staged.repartitionByRange(spark_n, "sob", "utc_date", tiebreak)
-    sinks.write_json(clustered, target, mode="append", partition_by=["sob", "utc_date"])
+    folders = ["sob", "utc_date"]
+    sinks.write_json(sinks.by_folder(staged, folders), target, mode="append", partition_by=folders)
     return sinks.read_with_schema(spark, target, spec_schema(spec), fmt="json")
 
 

@@ -1,4 +1,7 @@
+import collections
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +97,32 @@ def test_scale_settings_grow_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_tasks_get_as_many_folders_and_share_large_ones(spark, workdir, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FOLDER_FILE", 10_000)
+    # One slice has nearly all rows in two folders; rows without a slice have 800 folders.
+    rows = spark.range(40_800).select(
+        "id", F.when(F.col("id") < 40_000, "large").alias("slice"),
+        F.when(F.col("id") < 30_000, 0).when(F.col("id") < 40_000, 1).otherwise(F.col("id")).alias("day"))
+    sinks.write_json(sinks.by_folder(rows, ["slice", "day"]), f"{workdir}/j", partition_by=["slice", "day"])
+    files = glob.glob(f"{workdir}/j/*/*/part-*.json")
+    assert len(glob.glob(f"{workdir}/j/slice=large/day=0/*.json")) > 1 and 803 <= len(files) <= 804
+    per_task = collections.Counter(os.path.basename(f).split("-")[1] for f in files)
+    assert max(per_task.values()) < 2 * len(files) / 8
+    back = sinks.read_with_schema(spark, f"{workdir}/j", rows.schema, fmt="json")
+    assert back.exceptAll(rows).isEmpty() and back.count() == 40_800
+
+
+def test_folders_are_listed_by_few_tasks(spark, workdir):
+    rows = spark.range(300).withColumn("day", F.col("id"))
+    rows.coalesce(1).write.partitionBy("day").parquet(f"{workdir}/d")
+    spark.sparkContext.setJobGroup(workdir, "listing")
+    try:
+        back = sinks.read_with_schema(spark, f"{workdir}/d", rows.schema)
+        seen = spark.sparkContext.statusTracker()
+        stages = [i for job in seen.getJobIdsForGroup(workdir) for i in seen.getJobInfo(job).stageIds]
+        assert 0 < sum(seen.getStageInfo(i).numTasks for i in stages) < 100
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert back.count() == 300
